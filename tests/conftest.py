@@ -22,7 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("commentlens-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("commentlens-tests", master="local[8]", shuffle_partitions=8,
+                            driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
