@@ -183,8 +183,7 @@ def flatten_features(df: DataFrame, keep: Sequence[str], vec: str = "features")
     """Vector column as (size, indices, values) arrays, kept sparse."""
     from commentlens.functions.vectors import vector_parts
     parts = vector_parts(vec)
-    return df.select(*keep, parts["size"].alias("size"),
-                     F.coalesce(parts["indices"], F.sequence(F.lit(0), parts["size"] - 1)).alias("indices"),
+    return df.select(*keep, parts["size"].alias("size"), parts["indices"].alias("indices"),
                      parts["values"].alias("values"))
 
 
