@@ -74,14 +74,18 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType = COMMENT_SCHEMA,
-             header: bool = True) -> DataFrame:
+             header: bool = True, null_value: str | None = None) -> DataFrame:
     """Typed, permissive read of comment CSV files.
 
     Fields bind by position; an unparsable field becomes null. Quoted fields may
     span lines. With ``header=False`` a header line is read as data and gets null
-    numbers, so a later null filter removes it.
+    numbers, so a later null filter removes it. An empty field is null unless
+    ``null_value`` names another marker for nulls, in which case it is ''.
     """
-    return (spark.read
+    reader = spark.read
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
+    return (reader
             .option("header", str(header).lower())
             .option("multiLine", "true")
             .option("escape", '"')
