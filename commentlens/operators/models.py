@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators import evaluation as ev
+from commentlens.session import spread
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100,
@@ -77,14 +78,17 @@ class TrainedRun:
 
 
 def fit_and_score(train: DataFrame, validation: DataFrame, features: Pipeline, classifier_for,
-                  score_col: str = "probability") -> TrainedRun:
+                  score_col: str = "probability", spread_input: bool = True) -> TrainedRun:
     """Fits feature stages and a classifier on ``train`` and scores ``validation``.
 
     ``classifier_for`` receives the fitted training features (to read the input
-    width, for instance) and returns an unfitted estimator.
+    width, for instance) and returns an unfitted estimator. ``spread_input``
+    spreads a small training table over every core; it pays off most for
+    compute-heavy fits (forests, networks) and is a no-op on large tables.
     """
     feature_model = features.fit(train)
-    train_features = feature_model.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = feature_model.transform(train).select("label", "features")
+    train_features = (spread(vectors) if spread_input else vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train_features.count()
         classifier = classifier_for(train_features)

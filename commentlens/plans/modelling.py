@@ -57,9 +57,9 @@ def _save(spark: SparkSession, model: PipelineModel, name: str) -> str:
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, features: Pipeline, classifier_for,
-         score_col: str = "probability", save: bool = False) -> DataFrame:
+         score_col: str = "probability", save: bool = False, spread_input: bool = True) -> DataFrame:
     train, validation = _sides(spark, data_dir)
-    run = md.fit_and_score(train, validation, features, classifier_for, score_col)
+    run = md.fit_and_score(train, validation, features, classifier_for, score_col, spread_input)
     if save:
         _save(spark, run.model, name)
     run.predictions = _materialize(spark, run.predictions, "predictions", name)
@@ -105,7 +105,7 @@ def train_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward network (hidden 128 and 64) on all features; input width from the data."""
     return _run(spark, data_dir, "train_validate_perceptron", fx.feature_pipeline("all"),
-                lambda feats: md.multilayer_perceptron(md.feature_width(feats)))
+                lambda feats: md.multilayer_perceptron(md.feature_width(feats)), spread_input=True)
 
 
 def train_validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,8 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     del nonneg
     feature_model = Pipeline(stages=[*base, *extra]).fit(train)
     from pyspark import StorageLevel
-    feats = feature_model.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = (S.spread(feature_model.transform(train).select("label", "features", "features_nonnegative"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         lr = md.logistic_regression(0.0, prefix="lr_").fit(feats)
         rf = md.random_forest(FOREST_SEED, prefix="rf_").fit(feats)
@@ -163,8 +164,8 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     train, validation = _sides(spark, data_dir)
     feature_model = fx.feature_pipeline("all").fit(train)
     from pyspark import StorageLevel
-    feats = (feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED)))
-             .select("id", "label", "features", "fold").persist(StorageLevel.MEMORY_AND_DISK))
+    feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED)))
+                     .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = md.logistic_regression()
         regs, nets = [0.01, 0.1, 1.0], [0.0, 0.5, 1.0]
@@ -178,7 +179,7 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         feats.unpersist()
     points = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
     best = sorted(points, key=lambda p: (-p[2], p[0], p[1]))[0]
-    winner = md.logistic_regression(best[0], best[1]).fit(feature_model.transform(train))
+    winner = md.logistic_regression(best[0], best[1]).fit(feature_model.transform(train).select("label", "features"))
     scored = PipelineModel(stages=[*feature_model.stages, winner]).transform(validation)
     preds = scored.select("id", "label", md.class_one_score().alias("probability"))
     auc = ev.roc_auc(preds.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
@@ -193,8 +194,8 @@ def tune_perceptron_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = _sides(spark, data_dir)
     feature_model = fx.feature_pipeline("all").fit(train)
     from pyspark import StorageLevel
-    feats = (feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED)))
-             .select("id", "label", "features", "fold").persist(StorageLevel.MEMORY_AND_DISK))
+    feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED)))
+                     .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         width = md.feature_width(feats)
         mlp = md.multilayer_perceptron(width)

@@ -70,7 +70,9 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/") + "/commentlens-output"
+    shared = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    base = shared if shared else checkpoint_dir(spark)
+    root = base.rstrip("/") + "/commentlens-output"
     spark.conf.set(OUTPUT_DIR_CONF, root)
     return root
 
@@ -92,3 +94,17 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def spread(df, minimum: int | None = None):
+    """At least as many partitions as the session has task slots.
+
+    Small inputs (a Parquet file of one row group is one partition) are
+    redistributed so iterative training and heavy row-local text work use every
+    core; inputs that already have more partitions are returned unchanged, so
+    large tables are never reshuffled by this call.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
