@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.text import whitespace_tokens
-from commentlens.functions.vectors import explode_vector
 
 MAX_VOCABULARY = 262_144
 
@@ -66,13 +65,13 @@ def topic_terms(model, vocab: DataFrame, n: int = 8) -> DataFrame:
 
 def document_topics(model, docs: DataFrame, key: str, k: int) -> DataFrame:
     """(key, topic, weight) for every document; a document with no vocabulary term
-    gets the prior's mean mixture, 1/k for every topic."""
-    mixed = model.transform(docs)
-    flat = explode_vector(mixed, "topicDistribution", [key, "_doc"], "topic", "weight", nonzero_only=False)
-    totals = flat.groupBy("_doc").agg(F.sum("weight").alias("_t"))
-    return (flat.join(totals, "_doc")
-            .select(key, F.col("topic").cast("int").alias("topic"),
-                    F.when(F.col("_t") > 0, F.col("weight")).otherwise(F.lit(1.0 / k)).alias("weight")))
+    gets the prior's mean mixture, 1/k for every topic. Computed within each row."""
+    from commentlens.functions.vectors import vector_parts
+    mixed = model.transform(docs).select(key, vector_parts("topicDistribution").alias("_v"))
+    total = F.aggregate("_v.values", F.lit(0.0), lambda acc, x: acc + x)
+    weights = F.when(total > 0, F.col("_v.values")).otherwise(F.array_repeat(F.lit(1.0 / k), k))
+    return mixed.select(key, F.posexplode(weights).alias("topic", "weight")).select(
+        key, F.col("topic").cast("int").alias("topic"), "weight")
 
 
 def load_lda(path: str) -> LocalLDAModel:

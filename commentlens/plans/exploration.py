@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens import session as S
 from commentlens.functions import text
 from commentlens.operators import explore, quality, sampling, words
 from commentlens.sources import tables
@@ -53,7 +54,7 @@ GROUP BY label
 
 def long_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every long word (9+ characters) across all comments."""
-    return words.word_frequency(_comments(spark, data_dir), "comment", 8)
+    return words.word_frequency(S.spread(_comments(spark, data_dir)), "comment", 8)
 
 
 # Lower-casing follows Java and Python: capital I with dot above becomes i plus a
@@ -74,7 +75,7 @@ SELECT word, count(*) AS n FROM long_words GROUP BY word
 
 def long_word_frequency_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-word occurrences per class."""
-    return words.word_frequency_by_label(_comments(spark, data_dir), "comment", 8)
+    return words.word_frequency_by_label(S.spread(_comments(spark, data_dir)), "comment", 8)
 
 
 LONG_WORD_FREQUENCY_BY_LABEL_SQL = f"""
@@ -85,7 +86,7 @@ SELECT label, word, count(*) AS n FROM long_words WHERE label IS NOT NULL GROUP
 
 def top_long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent long words."""
-    return words.top_words(_comments(spark, data_dir), "comment", 10)
+    return words.top_words(S.spread(_comments(spark, data_dir)), "comment", 10)
 
 
 TOP_LONG_WORDS_SQL = f"""
@@ -98,7 +99,7 @@ FROM counts ORDER BY n DESC, word LIMIT 10
 
 def top_long_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent long words of each class."""
-    return words.top_words_by_label(_comments(spark, data_dir), "comment", 10)
+    return words.top_words_by_label(S.spread(_comments(spark, data_dir)), "comment", 10)
 
 
 TOP_LONG_WORDS_BY_LABEL_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens import session as S
 from commentlens.functions import calendar
 from commentlens.functions import text as T
 from commentlens.operators import features as fx
@@ -174,7 +175,7 @@ FROM heldout_comments h LEFT JOIN idx ON h.subreddit = idx.subreddit
 
 def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capitals, words and punctuation of each comment and its parent."""
-    return _comments(spark, data_dir).select("id", "label", *T.text_statistics())
+    return S.spread(_comments(spark, data_dir)).select("id", "label", *T.text_statistics())
 
 
 def _count_sql(col: str, pattern: str) -> str:
@@ -208,7 +209,8 @@ FROM (SELECT id, created_utc AT TIME ZONE 'UTC' AS t FROM labelled_comments)
 def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments without punctuation and stop words, case kept: topic-model input."""
     stop = [r["word"] for r in tables.stop_words(spark, data_dir).select("word").collect()]
-    return _comments(spark, data_dir).select("id", "comment", T.clean_text("comment", stop).alias("comment_clean"))
+    return S.spread(_comments(spark, data_dir)).select("id", "comment",
+                                                       T.clean_text("comment", stop).alias("comment_clean"))
 
 
 CLEAN_COMMENT_TEXT_SQL = f"""

@@ -25,7 +25,7 @@ def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 def cleaned(df: DataFrame, stop: list[str]) -> DataFrame:
     """Rows with non-null comment and their cleaned-text terms."""
-    return (df.filter(F.col("comment").isNotNull())
+    return (S.spread(df.filter(F.col("comment").isNotNull()))
             .withColumn("comment_clean", T.clean_text("comment", stop))
             .withColumn("terms", tp.clean_tokens("comment_clean")))
 
@@ -73,8 +73,7 @@ def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     except Exception:
         model, vocab = fit_topic_model(spark, data_dir)
     docs = cleaned(tables.labelled_comments(spark, data_dir), _stop_words(spark, data_dir))
-    vectors = (tp.count_vectorizer(tp.vocabulary_terms(vocab), "terms").transform(docs)
-               .withColumn("_doc", F.monotonically_increasing_id()))
+    vectors = tp.count_vectorizer(tp.vocabulary_terms(vocab), "terms").transform(docs)
     return tp.document_topics(model, vectors, "id", K_TOPICS)
 
 
