@@ -360,8 +360,26 @@ NULL_COLUMN_AUDIT_SQL = " UNION ALL ".join(
 
 
 def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete rows with calendar parts and text counts (see also :func:`clean_comments_job`)."""
-    return quality.clean_comments(_comments(spark, data_dir))
+    """Complete rows with calendar parts and comment word and punctuation counts.
+
+    Audits nulls before and after cleaning, writes both audits and the clean
+    table under ``clean_comments/<run>`` and returns the clean table as written.
+    """
+    import logging
+
+    from commentlens import session as S
+    raw = _comments(spark, data_dir)
+    root = S.fresh_output_path(spark, "clean_comments")
+    quality.null_row_audit(raw).write.parquet(f"{root}/null_audit_before")
+    quality.clean_comments(raw).write.parquet(f"{root}/clean")
+    clean = spark.read.parquet(f"{root}/clean")
+    quality.null_row_audit(clean).write.parquet(f"{root}/null_audit_after")
+    before = spark.read.parquet(f"{root}/null_audit_before").first()
+    after = spark.read.parquet(f"{root}/null_audit_after").first()
+    logging.getLogger(__name__).info("rows with a null: %s of %s before cleaning, %s of %s after",
+                                     before["n_rows_with_null"], before["n_rows"],
+                                     after["n_rows_with_null"], after["n_rows"])
+    return clean
 
 
 CLEAN_COMMENTS_SQL = f"""

@@ -138,8 +138,14 @@ FROM labelled_comments
 
 
 def index_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Community index for one-hot encoding: most frequent first, ties by name."""
-    return fx.category_index(_comments(spark, data_dir), "subreddit")
+    """Community index for one-hot encoding: most frequent first, ties by name.
+
+    The fitted index is saved under ``models/subreddit_index`` for encoding
+    held-out rows, and returned as saved.
+    """
+    path = S.output_path(spark, "models", "subreddit_index")
+    fx.category_index(_comments(spark, data_dir), "subreddit").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 INDEX_SUBREDDITS_SQL = """
