@@ -220,3 +220,23 @@ def preview_rows(df: DataFrame, n: int = 20, order_by: str = "id") -> DataFrame:
     head = df.orderBy(F.asc(order_by)).limit(n)
     w = Window.orderBy(F.asc(order_by))
     return head.select(F.row_number().over(w).alias("rank"), *df.columns)
+
+
+def label_lift(df: DataFrame, key: str, min_rows: int = 30, label: str = "label") -> DataFrame:
+    """Per group with at least ``min_rows`` labelled rows: label-1 share, its lift over
+    the overall share and a binomial z-score (null when the overall share is 0 or 1).
+
+    One partial aggregation per group; the overall share is a single number
+    computed from the same labelled rows.
+    """
+    labelled = df.filter(F.col(label).isin(0, 1))
+    overall = labelled.agg(F.avg(F.col(label).cast("double")).alias("p")).first()["p"]
+    per = (labelled.filter(F.col(key).isNotNull()).groupBy(key)
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_label_1"))
+           .filter(F.col("n") >= min_rows))
+    p = F.lit(overall).cast("double")
+    share = F.col("n_label_1") / F.col("n")
+    se = F.sqrt(p * (F.lit(1.0) - p) / F.col("n"))
+    return per.select(key, "n", "n_label_1", share.alias("label_1_share"), p.alias("overall_share"),
+                      F.try_divide(share, p).alias("lift"),
+                      F.when((p > 0) & (p < 1), (share - p) / se).alias("z_score"))

@@ -405,3 +405,21 @@ WHERE subreddit IS NOT NULL AND subreddit NOT IN (
   SELECT subreddit FROM labelled_comments WHERE subreddit IS NOT NULL)
 GROUP BY subreddit
 """
+
+
+def subreddit_label_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities with at least 30 labelled rows: share of label 1, lift over the
+    overall share and binomial z-score, to find communities that lean ironic."""
+    return explore.label_lift(_comments(spark, data_dir), "subreddit", 30)
+
+
+SUBREDDIT_LABEL_LIFT_SQL = """
+WITH l AS (SELECT subreddit, label FROM labelled_comments WHERE label IN (0, 1)),
+p AS (SELECT avg(label::DOUBLE) AS p FROM l),
+g AS (SELECT subreddit, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_label_1
+      FROM l WHERE subreddit IS NOT NULL GROUP BY subreddit HAVING count(*) >= 30)
+SELECT subreddit, n, n_label_1, n_label_1 / n AS label_1_share, p AS overall_share,
+       CASE WHEN p = 0 THEN NULL ELSE (n_label_1 / n) / p END AS lift,
+       CASE WHEN p > 0 AND p < 1 THEN (n_label_1 / n - p) / sqrt(p * (1 - p) / n) END AS z_score
+FROM g, p
+"""

@@ -35,6 +35,7 @@ CASES = [
     (ex.null_column_audit, ex.NULL_COLUMN_AUDIT_SQL),
     (ex.clean_comments, ex.CLEAN_COMMENTS_SQL),
     (ex.heldout_unseen_subreddits, ex.HELDOUT_UNSEEN_SUBREDDITS_SQL),
+    (ex.subreddit_label_lift, ex.SUBREDDIT_LABEL_LIFT_SQL),
 ]
 
 
