@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
-from commentlens.functions.vectors import explode_vector
+from commentlens.functions.vectors import explode_vector, vector_parts
 from commentlens.operators.explore import attach_group_count, group_counts
 
 NUMERIC_COLUMNS = ["score", "month", "day_of_week", "hour", "word_count", "total_punctuation"]
@@ -181,7 +181,6 @@ def feature_pipeline(feature_set: str = "all", num_features: int = 8192, tokeniz
 
 def flatten_features(df: DataFrame, keep: Sequence[str], vec: str = "features") -> DataFrame:
     """Vector column as (size, indices, values) arrays, kept sparse."""
-    from commentlens.functions.vectors import vector_parts
     parts = vector_parts(vec)
     return df.select(*keep, parts["size"].alias("size"), parts["indices"].alias("indices"),
                      parts["values"].alias("values"))

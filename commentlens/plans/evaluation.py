@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.operators import evaluation as ev
@@ -120,10 +120,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     wf1 = ev.weighted_f1(scores, ["run_id"])
     board = (_run_models(scores).join(acc, "run_id").join(prf, "run_id")
              .join(auc, "run_id", "left").join(wf1, "run_id", "left"))
-    ranked = board.orderBy(F.desc_nulls_last("roc_auc"), "run_id")
-    from pyspark.sql import Window
+    # One row per run: the ranking window holds a handful of rows.
     w = Window.orderBy(F.desc_nulls_last("roc_auc"), F.asc("run_id"))
-    return ranked.select(F.row_number().over(w).alias("rank"), "run_id", "model", "n", "accuracy",
+    return board.select(F.row_number().over(w).alias("rank"), "run_id", "model", "n", "accuracy",
                          "precision", "recall", "f1", "roc_auc", "weighted_f1")
 
 

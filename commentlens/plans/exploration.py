@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commentlens import session as S
 from commentlens.functions import text
 from commentlens.operators import explore, quality, sampling, words
 from commentlens.sources import tables
 
+log = logging.getLogger(__name__)
+
 _NEWS_POLITICS_REGEX = "|".join(explore.NEWS_POLITICS_PATTERNS)
 
 
@@ -365,9 +368,6 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     Audits nulls before and after cleaning, writes both audits and the clean
     table under ``clean_comments/<run>`` and returns the clean table as written.
     """
-    import logging
-
-    from commentlens import session as S
     raw = _comments(spark, data_dir)
     root = S.fresh_output_path(spark, "clean_comments")
     quality.null_row_audit(raw).write.parquet(f"{root}/null_audit_before")
@@ -376,7 +376,7 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     quality.null_row_audit(clean).write.parquet(f"{root}/null_audit_after")
     before = spark.read.parquet(f"{root}/null_audit_before").first()
     after = spark.read.parquet(f"{root}/null_audit_after").first()
-    logging.getLogger(__name__).info("rows with a null: %s of %s before cleaning, %s of %s after",
+    log.info("rows with a null: %s of %s before cleaning, %s of %s after",
                                      before["n_rows_with_null"], before["n_rows"],
                                      after["n_rows_with_null"], after["n_rows"])
     return clean

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens import session as S
 from commentlens.functions import calendar
 from commentlens.functions import text as T
+from commentlens.functions.vectors import vector_parts
 from commentlens.operators import features as fx
 from commentlens.operators import quality
 from commentlens.sources import tables
@@ -160,9 +162,6 @@ def one_hot_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses the fitted ``StringIndexer`` / ``OneHotEncoder`` stages of the models,
     and reports each row's vector width and its single active position.
     """
-    from pyspark.ml import Pipeline
-
-    from commentlens.functions.vectors import vector_parts
     train = _comments(spark, data_dir)
     held = tables.heldout_comments(spark, data_dir)
     model = Pipeline(stages=[fx.category_indexer("subreddit", "subreddit_index"),
@@ -212,9 +211,21 @@ FROM (SELECT id, created_utc AT TIME ZONE 'UTC' AS t FROM labelled_comments)
 """
 
 
+MAX_STOP_WORDS = 100_000
+
+
+def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stop-word reference list, checked to be small enough to embed in expressions."""
+    words = tables.stop_words(spark, data_dir)
+    n = words.count()
+    if n > MAX_STOP_WORDS:
+        raise ValueError(f"stop-word list has {n} rows; at most {MAX_STOP_WORDS} can be embedded")
+    return [r["word"] for r in words.select("word").collect()]
+
+
 def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments without punctuation and stop words, case kept: topic-model input."""
-    stop = [r["word"] for r in tables.stop_words(spark, data_dir).select("word").collect()]
+    stop = stop_word_list(spark, data_dir)
     return S.spread(_comments(spark, data_dir)).select("id", "comment",
                                                        T.clean_text("comment", stop).alias("comment_clean"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens import session as S
@@ -10,6 +10,7 @@ from commentlens.functions import text as T
 from commentlens.operators import models as md
 from commentlens.operators import quality, sampling
 from commentlens.operators import topics as tp
+from commentlens.plans.features import CLEAN_COMMENT_TEXT_SQL, stop_word_list
 from commentlens.sources import tables
 
 K_TOPICS = 10
@@ -20,7 +21,7 @@ MIN_DF = 50
 
 
 def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return [r["word"] for r in tables.stop_words(spark, data_dir).select("word").collect()]
+    return stop_word_list(spark, data_dir)
 
 
 def cleaned(df: DataFrame, stop: list[str]) -> DataFrame:
@@ -80,7 +81,6 @@ def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def influential_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 terms a logistic model (L2 0.1) on vocabulary term counts weighs most
     toward each class, fitted on the training side of the 80/20 id split."""
-    from pyspark.sql import Window
     comments = tables.labelled_comments(spark, data_dir)
     stop = _stop_words(spark, data_dir)
     vocab = tp.vocabulary(cleaned(comments, stop), "terms", VOCAB_SIZE, MIN_DF)
@@ -101,7 +101,6 @@ def influential_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vocabulary_sql() -> str:
-    from commentlens.plans.features import CLEAN_COMMENT_TEXT_SQL
     return f"""
 WITH c AS ({CLEAN_COMMENT_TEXT_SQL}),
 t AS (SELECT row_number() OVER () AS rid,
