@@ -88,3 +88,16 @@ def test_category_index_matches_string_indexer(spark, sf_dir):
     ours = [r["subreddit"] for r in fx.category_index(df, "subreddit").orderBy("subreddit_index").collect()]
     model = StringIndexer(inputCol="subreddit", outputCol="i", stringOrderType="frequencyDesc").fit(df)
     assert ours == list(model.labels)
+
+
+def test_scale_numeric_features_matches_numpy(spark, sf_dir):
+    import numpy as np
+
+    from commentlens.operators import quality
+    clean = quality.clean_comments(spark.read.parquet(f"{sf_dir}/labelled_comments.parquet")).toPandas()
+    got = pf.scale_numeric_features(spark, sf_dir).toPandas()
+    assert len(got) == len(clean)
+    for c in fx.NUMERIC_COLUMNS:
+        sd = np.std(clean[c].to_numpy(dtype=float), ddof=1)
+        want = np.sort(clean[c].to_numpy(dtype=float) / sd) if sd else np.zeros(len(clean))
+        assert np.allclose(np.sort(got[f"scaled_{c}"].to_numpy()), want, atol=1e-12)
