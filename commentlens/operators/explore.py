@@ -240,3 +240,37 @@ def label_lift(df: DataFrame, key: str, min_rows: int = 30, label: str = "label"
     return per.select(key, "n", "n_label_1", share.alias("label_1_share"), p.alias("overall_share"),
                       F.try_divide(share, p).alias("lift"),
                       F.when((p > 0) & (p < 1), (share - p) / se).alias("z_score"))
+
+
+# Upper bounds (inclusive) of the vote-score bands; the last band is open-ended.
+SCORE_BANDS = [(-1, "negative"), (0, "zero"), (1, "one"), (5, "2 to 5"), (20, "6 to 20")]
+TOP_SCORE_BAND = "over 20"
+
+
+def score_band(score: str = "score") -> F.Column:
+    s = F.col(score)
+    expr = None
+    for upper, name in SCORE_BANDS:
+        expr = F.when(s <= upper, name) if expr is None else expr.when(s <= upper, name)
+    return expr.otherwise(TOP_SCORE_BAND)
+
+
+def label_share_by_band(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Rows and share of label 1 per vote-score band, over rows with score and a 0/1 label."""
+    rows = df.filter(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+    order = F.create_map(*[x for i, (_, n) in enumerate(SCORE_BANDS + [(None, TOP_SCORE_BAND)])
+                           for x in (F.lit(n), F.lit(i))])
+    return (rows.groupBy(score_band(score).alias("score_band"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double")).alias("label_1_share"))
+            .select(order[F.col("score_band")].cast("int").alias("band_order"), "score_band", "n", "label_1_share"))
+
+
+def label_consistency(df: DataFrame, key: str, min_rows: int = 10, label: str = "label") -> DataFrame:
+    """Per key with at least ``min_rows`` labelled rows: label-1 share and the share of
+    its majority class (1.0 means every row has the same label)."""
+    rows = df.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
+    per = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_label_1"))
+           .filter(F.col("n") >= min_rows))
+    share = F.col("n_label_1") / F.col("n")
+    return per.select(key, "n", "n_label_1", share.alias("label_1_share"),
+                      F.greatest(share, F.lit(1.0) - share).alias("majority_share"))

@@ -423,3 +423,36 @@ SELECT subreddit, n, n_label_1, n_label_1 / n AS label_1_share, p AS overall_sha
        CASE WHEN p > 0 AND p < 1 THEN (n_label_1 / n - p) / sqrt(p * (1 - p) / n) END AS z_score
 FROM g, p
 """
+
+
+def score_band_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of label 1 in each vote-score band (negative, zero, one, 2 to 5,
+    6 to 20, over 20), to see whether ironic comments are voted differently."""
+    return explore.label_share_by_band(_comments(spark, data_dir))
+
+
+SCORE_BAND_LABEL_SHARE_SQL = """
+WITH r AS (SELECT score, label FROM labelled_comments WHERE score IS NOT NULL AND label IN (0, 1)),
+b AS (SELECT CASE WHEN score <= -1 THEN 0 WHEN score <= 0 THEN 1 WHEN score <= 1 THEN 2 WHEN score <= 5 THEN 3
+                  WHEN score <= 20 THEN 4 ELSE 5 END AS band_order, label FROM r)
+SELECT CAST(band_order AS INTEGER) AS band_order,
+       ['negative', 'zero', 'one', '2 to 5', '6 to 20', 'over 20'][band_order + 1] AS score_band,
+       count(*) AS n, avg(label::DOUBLE) AS label_1_share
+FROM b GROUP BY band_order
+"""
+
+
+def author_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with at least 10 labelled comments: their share of label 1 and of their
+    majority class, which shows how much a random split leaks author habits."""
+    return explore.label_consistency(_comments(spark, data_dir), "author", 10)
+
+
+AUTHOR_LABEL_CONSISTENCY_SQL = """
+SELECT author, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_label_1,
+       (count(*) FILTER (WHERE label = 1)) / count(*) AS label_1_share,
+       greatest((count(*) FILTER (WHERE label = 1)) / count(*), 1 - (count(*) FILTER (WHERE label = 1)) / count(*))
+         AS majority_share
+FROM labelled_comments WHERE author IS NOT NULL AND label IN (0, 1)
+GROUP BY author HAVING count(*) >= 10
+"""

@@ -36,6 +36,8 @@ CASES = [
     (ex.clean_comments, ex.CLEAN_COMMENTS_SQL),
     (ex.heldout_unseen_subreddits, ex.HELDOUT_UNSEEN_SUBREDDITS_SQL),
     (ex.subreddit_label_lift, ex.SUBREDDIT_LABEL_LIFT_SQL),
+    (ex.score_band_label_share, ex.SCORE_BAND_LABEL_SHARE_SQL),
+    (ex.author_label_consistency, ex.AUTHOR_LABEL_CONSISTENCY_SQL),
 ]
 
 
