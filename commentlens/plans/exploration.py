@@ -27,12 +27,26 @@ def sample_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_by_key(_comments(spark, data_dir), "id", 0.1, 42)
 
 
+def _key_uniform_sql(purpose: str, seed: int) -> str:
+    return (f"CAST('0x' || substr(md5('{purpose}:{seed}:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT)"
+            " / 4294967296.0")
+
+
+SAMPLE_COMMENTS_SQL = f"SELECT * FROM labelled_comments WHERE {_key_uniform_sql('sample', 42)} < 0.1"
+
+
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side (train or validation) of every row for the 80/20 split by id (seed 22)."""
     df = _comments(spark, data_dir)
     return df.select("id", sampling.split_side("id", (0.8, 0.2), 22).alias("side"))
 
 
+SPLIT_TRAIN_VALIDATION_SQL = f"""
+SELECT id, CASE WHEN {_key_uniform_sql('split', 22)} < 0.8 THEN 'train' ELSE 'validation' END AS side
+FROM labelled_comments
+"""
+
+
 # ---------------------------------------------------------------- balance and words
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

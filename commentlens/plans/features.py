@@ -12,6 +12,7 @@ from commentlens.functions import text as T
 from commentlens.functions.vectors import vector_parts
 from commentlens.operators import features as fx
 from commentlens.operators import quality
+from commentlens.plans.exploration import CLEAN_COMMENTS_SQL
 from commentlens.sources import tables
 
 
@@ -125,6 +126,16 @@ def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.scale_columns(clean, fx.NUMERIC_COLUMNS, "id")
 
 
+def _scale_numeric_sql() -> str:
+    cols = fx.NUMERIC_COLUMNS
+    stats = ", ".join(f"stddev_samp({c}) AS s_{c}" for c in cols)
+    scaled = ", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE {c} / s_{c} END AS scaled_{c}" for c in cols)
+    return f"WITH c AS ({CLEAN_COMMENTS_SQL}), s AS (SELECT {stats} FROM c) SELECT id, {scaled} FROM c, s"
+
+
+SCALE_NUMERIC_FEATURES_SQL = _scale_numeric_sql()
+
+
 def collapse_rare_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities with fewer than two rows replaced by ``other``."""
     df = _comments(spark, data_dir)

@@ -38,6 +38,8 @@ CASES = [
     (ex.subreddit_label_lift, ex.SUBREDDIT_LABEL_LIFT_SQL),
     (ex.score_band_label_share, ex.SCORE_BAND_LABEL_SHARE_SQL),
     (ex.author_label_consistency, ex.AUTHOR_LABEL_CONSISTENCY_SQL),
+    (ex.sample_comments, ex.SAMPLE_COMMENTS_SQL),
+    (ex.split_train_validation, ex.SPLIT_TRAIN_VALIDATION_SQL),
 ]
 
 

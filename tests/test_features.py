@@ -23,6 +23,7 @@ CASES = [
     (pf.text_statistics, pf.TEXT_STATISTICS_SQL),
     (pf.calendar_features, pf.CALENDAR_FEATURES_SQL),
     (pf.clean_comment_text, pf.CLEAN_COMMENT_TEXT_SQL),
+    (pf.scale_numeric_features, pf.SCALE_NUMERIC_FEATURES_SQL),
 ]
 
 
