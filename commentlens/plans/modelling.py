@@ -10,6 +10,7 @@ text features.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,6 +46,22 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "validation")
 
 
+@contextmanager
+def _persisted_sides(spark: SparkSession, data_dir: str):
+    """Training and validation rows, cleaned once and kept while a job fits its stages.
+
+    Feature stages (two IDF fits, the category index, the scaler) and the
+    model each pass over the training rows; keeping the cleaned rows avoids
+    re-reading and re-cleaning the raw table for every pass. Released when the
+    job has written what it returns.
+    """
+    rows = clean_rows_with_side(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "validation")
+    finally:
+        rows.unpersist()
+
+
 def _materialize(spark: SparkSession, df: DataFrame, kind: str, name: str) -> DataFrame:
     """Writes a result to a new folder under the output root and reads it back."""
     path = S.fresh_output_path(spark, kind, name)
@@ -60,11 +77,11 @@ def _save(spark: SparkSession, model: PipelineModel, name: str) -> str:
 
 def _run(spark: SparkSession, data_dir: str, name: str, features: Pipeline, classifier_for,
          score_col: str = "probability", save: bool = False, spread_input: bool = True) -> DataFrame:
-    train, validation = _sides(spark, data_dir)
-    run = md.fit_and_score(train, validation, features, classifier_for, score_col, spread_input)
-    if save:
-        _save(spark, run.model, name)
-    run.predictions = _materialize(spark, run.predictions, "predictions", name)
+    with _persisted_sides(spark, data_dir) as (train, validation):
+        run = md.fit_and_score(train, validation, features, classifier_for, score_col, spread_input)
+        if save:
+            _save(spark, run.model, name)
+        run.predictions = _materialize(spark, run.predictions, "predictions", name)
     return md.validation_metrics(run)
 
 
@@ -97,9 +114,9 @@ def _nonnegative_pipeline(train: DataFrame) -> Pipeline:
 
 def train_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on non-negative all features, with a confusion matrix."""
-    train, validation = _sides(spark, data_dir)
-    run = md.fit_and_score(train, validation, _nonnegative_pipeline(train), lambda _: md.naive_bayes(1.0))
-    preds = _materialize(spark, run.predictions, "predictions", "train_validate_naive_bayes")
+    with _persisted_sides(spark, data_dir) as (train, validation):
+        run = md.fit_and_score(train, validation, _nonnegative_pipeline(train), lambda _: md.naive_bayes(1.0))
+        preds = _materialize(spark, run.predictions, "predictions", "train_validate_naive_bayes")
     m = ev.binary_metrics(preds)
     return m.select("tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1")
 
@@ -122,30 +139,30 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     The three models are stages of one pipeline writing distinct output
     columns, so validation rows are scored in one pass without joins.
     """
-    train, validation = _sides(spark, data_dir)
-    shift = fx.shift_to_nonnegative(fx.column_minima(train, fx.NUMERIC_COLUMNS), fx.NUMERIC_COLUMNS)
-    base = fx.feature_pipeline("all").getStages()
-    extra = [shift,
-             VectorAssembler(inputCols=SHIFTED_NUMERIC, outputCol="numeric_shifted_raw"),
-             StandardScaler(inputCol="numeric_shifted_raw", outputCol="scaled_numeric_shifted",
-                            withMean=False, withStd=True),
-             VectorAssembler(inputCols=["features_comment", "features_parent_comment", "subreddit_vec",
-                                        "scaled_numeric_shifted"], outputCol="features_nonnegative")]
-    feature_model = Pipeline(stages=[*base, *extra]).fit(train)
-    feats = (S.spread(feature_model.transform(train).select("label", "features", "features_nonnegative"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        lr = md.logistic_regression(0.0, prefix="lr_").fit(feats)
-        rf = md.random_forest(FOREST_SEED, prefix="rf_").fit(feats)
-        nb = md.naive_bayes(1.0, features="features_nonnegative", prefix="nb_").fit(feats)
-    finally:
-        feats.unpersist()
-    model = PipelineModel(stages=[*feature_model.stages, lr, rf, nb])
-    votes = (model.transform(validation)
-             .select("id", "label", "lr_prediction", "rf_prediction", "nb_prediction")
-             .withColumn("final_prediction", ev.majority_vote(["lr_prediction", "rf_prediction",
-                                                               "nb_prediction"])))
-    out = _materialize(spark, votes, "predictions", "voting_ensemble")
+    with _persisted_sides(spark, data_dir) as (train, validation):
+        shift = fx.shift_to_nonnegative(fx.column_minima(train, fx.NUMERIC_COLUMNS), fx.NUMERIC_COLUMNS)
+        base = fx.feature_pipeline("all").getStages()
+        extra = [shift,
+                 VectorAssembler(inputCols=SHIFTED_NUMERIC, outputCol="numeric_shifted_raw"),
+                 StandardScaler(inputCol="numeric_shifted_raw", outputCol="scaled_numeric_shifted",
+                                withMean=False, withStd=True),
+                 VectorAssembler(inputCols=["features_comment", "features_parent_comment", "subreddit_vec",
+                                            "scaled_numeric_shifted"], outputCol="features_nonnegative")]
+        feature_model = Pipeline(stages=[*base, *extra]).fit(train)
+        feats = (S.spread(feature_model.transform(train).select("label", "features", "features_nonnegative"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            lr = md.logistic_regression(0.0, prefix="lr_").fit(feats)
+            rf = md.random_forest(FOREST_SEED, prefix="rf_").fit(feats)
+            nb = md.naive_bayes(1.0, features="features_nonnegative", prefix="nb_").fit(feats)
+        finally:
+            feats.unpersist()
+        model = PipelineModel(stages=[*feature_model.stages, lr, rf, nb])
+        votes = (model.transform(validation)
+                 .select("id", "label", "lr_prediction", "rf_prediction", "nb_prediction")
+                 .withColumn("final_prediction", ev.majority_vote(["lr_prediction", "rf_prediction",
+                                                                   "nb_prediction"])))
+        out = _materialize(spark, votes, "predictions", "voting_ensemble")
     acc = ev.accuracy(out.withColumnRenamed("final_prediction", "prediction").withColumn("g", F.lit(1)), ["g"])
     log.info("ensemble validation accuracy: %s", acc.first()["accuracy"])
     return out
@@ -159,27 +176,28 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     regParam, then elasticNet) is refitted on the whole training side and
     scored on the validation side.
     """
-    train, validation = _sides(spark, data_dir)
-    feature_model = fx.feature_pipeline("all").fit(train)
-    feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED)))
-                     .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lr = md.logistic_regression()
-        regs, nets = [0.01, 0.1, 1.0], [0.0, 0.5, 1.0]
-        grid = ParamGridBuilder().addGrid(lr.regParam, regs).addGrid(lr.elasticNetParam, nets).build()
-        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                                  metricName="areaUnderROC", numBins=0)
-        cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5,
-                            foldCol="fold", parallelism=4, seed=FOLD_SEED)
-        cv_model = cv.fit(feats)
-    finally:
-        feats.unpersist()
-    points = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
-    best = sorted(points, key=lambda p: (-p[2], p[0], p[1]))[0]
-    winner = md.logistic_regression(best[0], best[1]).fit(feature_model.transform(train).select("label", "features"))
-    scored = PipelineModel(stages=[*feature_model.stages, winner]).transform(validation)
-    preds = scored.select("id", "label", md.class_one_score().alias("probability"))
-    auc = ev.roc_auc(preds.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
+    with _persisted_sides(spark, data_dir) as (train, validation):
+        feature_model = fx.feature_pipeline("all").fit(train)
+        feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED)))
+                         .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lr = md.logistic_regression()
+            regs, nets = [0.01, 0.1, 1.0], [0.0, 0.5, 1.0]
+            grid = ParamGridBuilder().addGrid(lr.regParam, regs).addGrid(lr.elasticNetParam, nets).build()
+            evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                                      metricName="areaUnderROC", numBins=0)
+            cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5,
+                                foldCol="fold", parallelism=4, seed=FOLD_SEED)
+            cv_model = cv.fit(feats)
+        finally:
+            feats.unpersist()
+        points = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
+        best = sorted(points, key=lambda p: (-p[2], p[0], p[1]))[0]
+        train_vectors = feature_model.transform(train).select("label", "features")
+        winner = md.logistic_regression(best[0], best[1]).fit(train_vectors)
+        scored = PipelineModel(stages=[*feature_model.stages, winner]).transform(validation)
+        preds = scored.select("id", "label", md.class_one_score().alias("probability"))
+        auc = ev.roc_auc(preds.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
     rows = [(r, e, m, (r, e) == (best[0], best[1]), auc) for r, e, m in points]
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, mean_auc double, "
                                        "is_best boolean, validation_auc double")
@@ -188,24 +206,24 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_perceptron_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validated weighted F1 over blockSize {64, 128, 256} x hidden layers
     {512-256, 256-128, 128-64}; ties go to the smaller block size, then the smaller network."""
-    train, _ = _sides(spark, data_dir)
-    feature_model = fx.feature_pipeline("all").fit(train)
-    feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED)))
-                     .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        width = md.feature_width(feats)
-        mlp = md.multilayer_perceptron(width)
-        hidden = [(512, 256), (256, 128), (128, 64)]
-        blocks = [64, 128, 256]
-        grid = (ParamGridBuilder().addGrid(mlp.blockSize, blocks)
-                .addGrid(mlp.layers, [[width, *h, 2] for h in hidden]).build())
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                                      metricName="weightedFMeasure")
-        cv = CrossValidator(estimator=mlp, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3,
-                            foldCol="fold", parallelism=3, seed=FOLD_SEED)
-        cv_model = cv.fit(feats)
-    finally:
-        feats.unpersist()
+    with _persisted_sides(spark, data_dir) as (train, _):
+        feature_model = fx.feature_pipeline("all").fit(train)
+        feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED)))
+                         .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            width = md.feature_width(feats)
+            mlp = md.multilayer_perceptron(width)
+            hidden = [(512, 256), (256, 128), (128, 64)]
+            blocks = [64, 128, 256]
+            grid = (ParamGridBuilder().addGrid(mlp.blockSize, blocks)
+                    .addGrid(mlp.layers, [[width, *h, 2] for h in hidden]).build())
+            evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                                          metricName="weightedFMeasure")
+            cv = CrossValidator(estimator=mlp, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3,
+                                foldCol="fold", parallelism=3, seed=FOLD_SEED)
+            cv_model = cv.fit(feats)
+        finally:
+            feats.unpersist()
     points = [(pm[mlp.blockSize], "-".join(str(u) for u in pm[mlp.layers][1:-1]), pm[mlp.layers][1], float(m))
               for pm, m in zip(grid, cv_model.avgMetrics)]
     best = sorted(points, key=lambda p: (-p[3], p[0], p[2]))[0]
