@@ -103,3 +103,22 @@ def test_unseen_category_is_all_zeros(spark):
     assert all(v.size == 3 for v in vecs)
     assert vecs[0].toArray().tolist() == [0.0, 1.0, 0.0]
     assert vecs[1].numNonzeros() == 0 and vecs[2].numNonzeros() == 0
+
+
+def test_feature_tables_share_one_layout(spark, small_dir):
+    from commentlens.plans import modelling
+    built = modelling.build_feature_table(spark, small_dir)
+    applied = modelling.apply_fitted_features(spark, small_dir)
+    sizes = {r[0] for r in built.select("size").distinct().collect()}
+    assert len(sizes) == 1
+    assert {r[0] for r in applied.select("size").distinct().collect()} == sizes
+    for r in built.limit(50).collect():
+        assert list(r["indices"]) == sorted(r["indices"]) and len(r["indices"]) == len(r["values"])
+
+
+def test_exploration_report_writes_every_section(spark, small_dir):
+    from commentlens.plans import report
+    index = {r["section"]: r for r in report.exploration_report(spark, small_dir).collect()}
+    assert set(index) == {name for name, _ in report.SECTIONS}
+    for name, r in index.items():
+        assert spark.read.parquet(r["path"]).count() == r["n_rows"]
