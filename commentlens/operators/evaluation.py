@@ -85,9 +85,12 @@ def roc_auc(df: DataFrame, group: Sequence[str], label: str = "label", score: st
     AUC = sum over positives of (negatives with a lower score + half the tied
     negatives) / (positives * negatives). Rows are first summed per distinct
     score, then the distinct scores of a group are cut into ``blocks`` ranges
-    at approximate quantiles. A running sum inside each range plus the total
-    of all lower ranges gives the negatives below each score, so no task ever
-    has to order a whole group. Null when a group lacks either class.
+    at approximate quantiles. Inside a range, a running sum gives the lower
+    negatives of the same range; every row of a range shares one offset, the
+    negatives of all lower ranges, so the numerator is
+    sum over ranges of (offset * range positives + within-range wins), and only
+    the per-range table (``blocks`` rows per group) is ever ordered as a whole.
+    Null when a group lacks either class.
     """
     g = list(group)
     per_score = (labelled(df, label).groupBy(*g, score)
@@ -100,15 +103,16 @@ def roc_auc(df: DataFrame, group: Sequence[str], label: str = "label", score: st
               .withColumn("_block", F.size(F.filter("_bounds", lambda b: b < F.col(score))))
               .drop("_bounds"))
     inside = Window.partitionBy(*g, "_block").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_neg_before", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-    block_totals = ranged.groupBy(*g, "_block").agg(F.sum("neg").alias("_block_neg"))
+    wins_inside = (F.col("pos") * F.coalesce(F.sum("neg").over(inside), F.lit(0))
+                   + 0.5 * F.col("pos") * F.col("neg"))
+    per_block = (ranged.withColumn("_w", wins_inside)
+                 .groupBy(*g, "_block")
+                 .agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.sum("_w").alias("_w")))
     lower = Window.partitionBy(*g).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_totals.select(*g, "_block", F.coalesce(F.sum("_block_neg").over(lower), F.lit(0))
-                                  .alias("_offset"))
-    scored = ranged.join(offsets, [*g, "_block"], "inner")
-    wins = F.col("pos") * (F.col("_offset") + F.col("_neg_before")) + 0.5 * F.col("pos") * F.col("neg")
-    return (scored.groupBy(*g)
-            .agg(F.sum(wins).alias("_wins"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    with_offset = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
+    return (with_offset.groupBy(*g)
+            .agg(F.sum(F.col("_offset") * F.col("_p") + F.col("_w")).alias("_wins"),
+                 F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
             .select(*g, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("roc_auc")))
 
