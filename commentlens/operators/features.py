@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from commentlens.functions import text as T
 from commentlens.functions.vectors import explode_vector, vector_parts
 from commentlens.operators.explore import attach_group_count, group_counts
+from commentlens.session import checkpoint_dir
 
 NUMERIC_COLUMNS = ["score", "month", "day_of_week", "hour", "word_count", "total_punctuation"]
 FEATURE_SETS = ("comment", "numeric", "text", "text_category", "all")
@@ -39,11 +40,22 @@ def collapse_rare(df: DataFrame, col: str, min_count: int = 2, other: str = "oth
 def category_index(df: DataFrame, col: str) -> DataFrame:
     """(value, n, index) over non-null values, most frequent first, ties by value.
 
-    The table is the fitted category vocabulary: one row per distinct value.
+    The ranking is distributed: the counts are range-sorted, each row is tagged
+    with its partition and its position inside it (checkpointed, so every use
+    sees the same tagging), and an index is the row's position plus the sizes
+    of all earlier partitions, a prefix over one row per partition.
     """
+    checkpoint_dir(df.sparkSession)
     counts = group_counts(df.filter(F.col(col).isNotNull()), [col])
-    w = Window.orderBy(F.desc("n"), F.asc(col))
-    return counts.select(col, "n", (F.row_number().over(w) - 1).cast("int").alias(f"{col}_index"))
+    tagged = (counts.orderBy(F.desc("n"), F.asc(col))
+              .select(col, "n", F.spark_partition_id().alias("_part"),
+                      F.monotonically_increasing_id().alias("_pos"))
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .select(col, "n", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int").alias(f"{col}_index")))
 
 
 def category_indexer(col: str, out: str) -> StringIndexer:

@@ -102,3 +102,21 @@ def test_scale_numeric_features_matches_numpy(spark, sf_dir):
         sd = np.std(clean[c].to_numpy(dtype=float), ddof=1)
         want = np.sort(clean[c].to_numpy(dtype=float) / sd) if sd else np.zeros(len(clean))
         assert np.allclose(np.sort(got[f"scaled_{c}"].to_numpy()), want, atol=1e-12)
+
+
+def test_category_index_across_many_partitions(spark):
+    import random
+    rng = random.Random(3)
+    # Made-up categories with many tied counts.
+    rows = [(f"c{rng.randint(0, 400):03d}",) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "s string").repartition(13)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ours = [r["s"] for r in fx.category_index(df, "s").orderBy("s_index").collect()]
+        ranks = fx.category_index(df, "s").select("s_index").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    model = StringIndexer(inputCol="s", outputCol="i", stringOrderType="frequencyDesc").fit(df)
+    assert ours == list(model.labels)
+    assert sorted(r[0] for r in ranks) == list(range(len(ours)))
