@@ -156,7 +156,7 @@ def index_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted index is saved under ``models/subreddit_index`` for encoding
     held-out rows, and returned as saved.
     """
-    path = S.output_path(spark, "models", "subreddit_index")
+    path = S.model_path(spark, data_dir, "subreddit_index")
     fx.category_index(_comments(spark, data_dir), "subreddit").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

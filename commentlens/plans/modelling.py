@@ -69,8 +69,8 @@ def _materialize(spark: SparkSession, df: DataFrame, kind: str, name: str) -> Da
     return spark.read.parquet(path)
 
 
-def _save(spark: SparkSession, model: PipelineModel, name: str) -> str:
-    path = S.output_path(spark, "models", name)
+def _save(spark: SparkSession, model: PipelineModel, name: str, data_dir: str) -> str:
+    path = S.model_path(spark, data_dir, name)
     model.write().overwrite().save(path)
     return path
 
@@ -80,7 +80,7 @@ def _run(spark: SparkSession, data_dir: str, name: str, features: Pipeline, clas
     with _persisted_sides(spark, data_dir) as (train, validation):
         run = md.fit_and_score(train, validation, features, classifier_for, score_col, spread_input)
         if save:
-            _save(spark, run.model, name)
+            _save(spark, run.model, name, data_dir)
         run.predictions = _materialize(spark, run.predictions, "predictions", name)
     return md.validation_metrics(run)
 
@@ -247,13 +247,13 @@ def fit_heldout_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fits on complete training rows and saves the pipeline under ``models/heldout_logistic``."""
     train = quality.complete_rows(tables.labelled_comments(spark, data_dir))
     model = heldout_pipeline().fit(train)
-    _save(spark, model, HELDOUT_MODEL)
+    _save(spark, model, HELDOUT_MODEL, data_dir)
     return model
 
 
 def load_or_fit_heldout_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     try:
-        return PipelineModel.load(S.output_path(spark, "models", HELDOUT_MODEL))
+        return PipelineModel.load(S.model_path(spark, data_dir, HELDOUT_MODEL))
     except Exception:
         return fit_heldout_model(spark, data_dir)
 
@@ -284,7 +284,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, feature_set: str = "
     with every stage fitted on the training side."""
     rows = clean_rows_with_side(spark, data_dir)
     model = fx.feature_pipeline(feature_set).fit(rows.filter(F.col("side") == "train"))
-    _save(spark, model, f"features_{feature_set}")
+    _save(spark, model, f"features_{feature_set}", data_dir)
     return fx.flatten_features(model.transform(rows), ["id", "label", "side"])
 
 
@@ -296,12 +296,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out comments through the feature stages fitted on training rows,
     giving vectors of the model's layout (unseen communities are all zeros)."""
-    path = S.output_path(spark, "models", "features_all")
+    path = S.model_path(spark, data_dir, "features_all")
     try:
         model = PipelineModel.load(path)
     except Exception:
         train, _ = _sides(spark, data_dir)
         model = fx.feature_pipeline("all").fit(train)
-        _save(spark, model, "features_all")
+        _save(spark, model, "features_all", data_dir)
     held = quality.clean_comments(tables.heldout_comments(spark, data_dir))
     return fx.flatten_features(model.transform(held), ["id", "label"])

@@ -37,44 +37,57 @@ def count_vectorize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.vocabulary(docs, "terms", VOCAB_SIZE, MIN_DF)
 
 
-def _documents(spark: SparkSession, data_dir: str):
+TOPIC_TERMS_SCHEMA = "topic int, rank int, term string, weight double"
+
+
+def fit_topic_model(spark: SparkSession, data_dir: str):
+    """Fits and saves the topic model and its vocabulary under ``models/topic_model``.
+
+    Returns (model, vocabulary); the model is None when no term reaches the
+    minimum document frequency, since there is nothing to model.
+    """
     comments = tables.labelled_comments(spark, data_dir)
     docs = cleaned(comments, _stop_words(spark, data_dir))
-    vocab = tp.vocabulary(docs, "terms", VOCAB_SIZE, MIN_DF)
-    vocab_path = S.fresh_output_path(spark, "vocabulary")
-    vocab.write.parquet(vocab_path)
-    vocab = spark.read.parquet(vocab_path)
+    root = S.model_path(spark, data_dir, "topic_model")
+    tp.vocabulary(docs, "terms", VOCAB_SIZE, MIN_DF).write.mode("overwrite").parquet(f"{root}/vocabulary")
+    vocab = spark.read.parquet(f"{root}/vocabulary")
     terms = tp.vocabulary_terms(vocab)
+    if not terms:
+        return None, vocab
     vectors = tp.count_vectorizer(terms, "terms").transform(docs)
-    return vocab, vectors
-
-
-def fit_topic_model(spark: SparkSession, data_dir: str):
-    """Fits and saves the topic model and its vocabulary under ``models/topic_model``."""
-    vocab, vectors = _documents(spark, data_dir)
     model = tp.fit_lda(vectors, K_TOPICS, LDA_ITERATIONS, LDA_SEED)
-    root = S.output_path(spark, "models", "topic_model")
     model.write().overwrite().save(f"{root}/lda")
-    vocab.write.mode("overwrite").parquet(f"{root}/vocabulary")
-    return model, spark.read.parquet(f"{root}/vocabulary")
+    return model, vocab
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topics over cleaned comments, each described by its eight heaviest terms."""
     model, vocab = fit_topic_model(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], TOPIC_TERMS_SCHEMA)
     return tp.topic_terms(model, vocab, 8)
 
 
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic mixture of every non-null comment row under the saved topic model."""
-    root = S.output_path(spark, "models", "topic_model")
+    """Topic mixture of every non-null comment row under the saved topic model.
+
+    Without any vocabulary term every comment gets the prior's mean mixture,
+    1/k per topic, as a comment without vocabulary terms does.
+    """
+    root = S.model_path(spark, data_dir, "topic_model")
     try:
-        model = tp.load_lda(f"{root}/lda")
         vocab = spark.read.parquet(f"{root}/vocabulary")
+        terms = tp.vocabulary_terms(vocab)
+        model = tp.load_lda(f"{root}/lda") if terms else None
     except Exception:
         model, vocab = fit_topic_model(spark, data_dir)
+        terms = tp.vocabulary_terms(vocab)
     docs = cleaned(tables.labelled_comments(spark, data_dir), _stop_words(spark, data_dir))
-    vectors = tp.count_vectorizer(tp.vocabulary_terms(vocab), "terms").transform(docs)
+    if model is None:
+        uniform = F.array_repeat(F.lit(1.0 / K_TOPICS), K_TOPICS)
+        return docs.select("id", F.posexplode(uniform).alias("topic", "weight")).select(
+            "id", F.col("topic").cast("int").alias("topic"), "weight")
+    vectors = tp.count_vectorizer(terms, "terms").transform(docs)
     return tp.document_topics(model, vectors, "id", K_TOPICS)
 
 
@@ -85,6 +98,8 @@ def influential_words(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = _stop_words(spark, data_dir)
     vocab = tp.vocabulary(cleaned(comments, stop), "terms", VOCAB_SIZE, MIN_DF)
     terms = tp.vocabulary_terms(vocab)
+    if not terms:
+        return spark.createDataFrame([], "direction string, rank int, term string, coefficient double")
     train = (quality.clean_comments(comments)
              .filter(sampling.split_side("id", (0.8, 0.2), 22) == "train"))
     vectors = tp.count_vectorizer(terms, "terms").transform(cleaned(train, stop))

@@ -9,6 +9,7 @@ temporary folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -108,3 +109,13 @@ def spread(df, minimum: int | None = None):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stable location of a model fitted on the tables in ``data_dir``.
+
+    Keyed by a digest of the table folder, so a model saved for one set of
+    tables is never loaded to score another.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, "models", name, key)
