@@ -274,3 +274,18 @@ def label_consistency(df: DataFrame, key: str, min_rows: int = 10, label: str =
     share = F.col("n_label_1") / F.col("n")
     return per.select(key, "n", "n_label_1", share.alias("label_1_share"),
                       F.greatest(share, F.lit(1.0) - share).alias("majority_share"))
+
+
+def label_drift(train: DataFrame, heldout: DataFrame, key: str, min_rows: int = 20,
+                label: str = "label") -> DataFrame:
+    """Groups with at least ``min_rows`` labelled rows in both tables: each side's rows
+    and label-1 share, and the change from the first table to the second."""
+    def shares(df: DataFrame, side: str) -> DataFrame:
+        rows = df.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
+        return (rows.groupBy(key)
+                .agg(F.count(F.lit(1)).alias(f"n_{side}"),
+                     F.avg(F.col(label).cast("double")).alias(f"share_{side}"))
+                .filter(F.col(f"n_{side}") >= min_rows))
+    both = shares(train, "train").join(shares(heldout, "heldout"), key, "inner")
+    return both.select(key, "n_train", "share_train", "n_heldout", "share_heldout",
+                       (F.col("share_heldout") - F.col("share_train")).alias("share_change"))

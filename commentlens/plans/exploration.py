@@ -470,3 +470,20 @@ SELECT author, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_label_1,
 FROM labelled_comments WHERE author IS NOT NULL AND label IN (0, 1)
 GROUP BY author HAVING count(*) >= 10
 """
+
+
+def subreddit_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities with at least 20 labelled rows in both extracts: label-1 share in
+    training and held-out rows and its change, to see where the held-out extract
+    differs from what a model learned."""
+    return explore.label_drift(_comments(spark, data_dir), tables.heldout_comments(spark, data_dir), "subreddit", 20)
+
+
+SUBREDDIT_LABEL_DRIFT_SQL = """
+WITH t AS (SELECT subreddit, count(*) AS n_train, avg(label::DOUBLE) AS share_train FROM labelled_comments
+           WHERE subreddit IS NOT NULL AND label IN (0, 1) GROUP BY subreddit HAVING count(*) >= 20),
+h AS (SELECT subreddit, count(*) AS n_heldout, avg(label::DOUBLE) AS share_heldout FROM heldout_comments
+      WHERE subreddit IS NOT NULL AND label IN (0, 1) GROUP BY subreddit HAVING count(*) >= 20)
+SELECT subreddit, n_train, share_train, n_heldout, share_heldout, share_heldout - share_train AS share_change
+FROM t JOIN h USING (subreddit)
+"""

@@ -39,6 +39,7 @@ CASES = [
     (ex.score_band_label_share, ex.SCORE_BAND_LABEL_SHARE_SQL),
     (ex.author_label_consistency, ex.AUTHOR_LABEL_CONSISTENCY_SQL),
     (ex.sample_comments, ex.SAMPLE_COMMENTS_SQL),
+    (ex.subreddit_label_drift, ex.SUBREDDIT_LABEL_DRIFT_SQL),
     (ex.split_train_validation, ex.SPLIT_TRAIN_VALIDATION_SQL),
 ]
 
