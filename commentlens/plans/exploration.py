@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentlens import session as S
 from commentlens.functions import text
@@ -487,3 +488,22 @@ h AS (SELECT subreddit, count(*) AS n_heldout, avg(label::DOUBLE) AS share_heldo
 SELECT subreddit, n_train, share_train, n_heldout, share_heldout, share_heldout - share_train AS share_change
 FROM t JOIN h USING (subreddit)
 """
+
+
+def time_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of label 1 per UTC year, month, weekday and hour, with its binomial
+    standard error, built on the calendar class counts."""
+    counts = explore.time_label_distribution(_comments(spark, data_dir), "created_utc")
+    n = F.col("n_label_0") + F.col("n_label_1")
+    rate = F.col("n_label_1") / n
+    return counts.select("part", "value", n.alias("n"), rate.alias("label_1_share"),
+                         F.sqrt(rate * (F.lit(1.0) - rate) / n).alias("std_error"))
+
+
+TIME_LABEL_RATE_SQL = f"""
+WITH c AS ({TIME_LABEL_DISTRIBUTION_SQL})
+SELECT part, value, n_label_0 + n_label_1 AS n, n_label_1 / (n_label_0 + n_label_1) AS label_1_share,
+       sqrt((n_label_1 / (n_label_0 + n_label_1)) * (1 - n_label_1 / (n_label_0 + n_label_1)) / (n_label_0 + n_label_1))
+         AS std_error
+FROM c
+"""

@@ -40,6 +40,7 @@ CASES = [
     (ex.author_label_consistency, ex.AUTHOR_LABEL_CONSISTENCY_SQL),
     (ex.sample_comments, ex.SAMPLE_COMMENTS_SQL),
     (ex.subreddit_label_drift, ex.SUBREDDIT_LABEL_DRIFT_SQL),
+    (ex.time_label_rate, ex.TIME_LABEL_RATE_SQL),
     (ex.split_train_validation, ex.SPLIT_TRAIN_VALIDATION_SQL),
 ]
 
