@@ -173,3 +173,13 @@ def majority_vote(cols: Sequence[str]) -> Column:
     for c in cols:
         total = total + F.col(c)
     return F.when(total >= F.lit(len(cols) // 2 + 1), 1.0).otherwise(0.0)
+
+
+def calibration(df: DataFrame, group: Sequence[str], bins: int = 10, label: str = "label",
+                score: str = "probability") -> DataFrame:
+    """Reliability table: per group and equal-width probability bin (the last bin
+    closed), rows, mean predicted probability and observed share of class 1."""
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    return (labelled(df, label).groupBy(*group, b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_probability"),
+                 F.avg((F.col(label) == 1).cast("double")).alias("observed_share")))

@@ -195,3 +195,16 @@ MAJORITY_VOTE_SQL = f"""
 SELECT *, CASE WHEN lr_prediction + rf_prediction + nb_prediction >= 2 THEN 1.0 ELSE 0.0 END AS final_prediction
 FROM ({ALIGN_MODEL_PREDICTIONS_SQL})
 """
+
+
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tenth of the probability range: rows, mean predicted probability
+    and observed share of label 1, to check whether stored probabilities are calibrated."""
+    return ev.calibration(_scores(spark, data_dir), ["run_id"], 10)
+
+
+CALIBRATION_BY_RUN_SQL = f"""
+SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(probability) AS mean_probability, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_share
+FROM {_LABELLED} GROUP BY ALL
+"""

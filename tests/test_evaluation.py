@@ -22,6 +22,7 @@ CASES = [
     (pe.threshold_sweep, pe.THRESHOLD_SWEEP_SQL),
     (pe.align_model_predictions, pe.ALIGN_MODEL_PREDICTIONS_SQL),
     (pe.majority_vote, pe.MAJORITY_VOTE_SQL),
+    (pe.calibration_by_run, pe.CALIBRATION_BY_RUN_SQL),
 ]
 
 
