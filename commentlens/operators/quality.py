@@ -64,11 +64,14 @@ def complete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.filter(cond)
 
 
-def clean_comments(df: DataFrame) -> DataFrame:
-    """Complete rows with calendar parts and the comment's word and punctuation counts."""
+def clean_comments(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Complete rows with calendar parts and the comment's word and punctuation counts.
+
+    ``extra`` names further input columns to keep after the standard ones.
+    """
     ts = F.col("created_utc")
     return (complete_rows(df)
-            .select("id", "label", "comment", "parent_comment", "subreddit", "score",
+            .select("id", "label", "comment", "parent_comment", "subreddit", "score", *extra,
                     calendar.utc_month(ts).alias("month"),
                     calendar.utc_day_of_week(ts).alias("day_of_week"),
                     calendar.utc_hour(ts).alias("hour"),

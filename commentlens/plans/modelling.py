@@ -94,6 +94,26 @@ def train_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
                 lambda _: md.logistic_regression(0.0), save=True)
 
 
+def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic job on all features with an 80/20 split by author instead of by id.
+
+    No author has rows on both sides (a missing author falls back to the id),
+    so the gap to :func:`train_validate_logistic` shows how much the random
+    split profits from authors' habits.
+    """
+    clean = quality.clean_comments(tables.labelled_comments(spark, data_dir), extra=["author"])
+    group = F.coalesce(F.col("author"), F.concat(F.lit("id:"), F.col("id").cast("string")))
+    rows = clean.withColumn("side", sampling.split_side(group, (0.8, 0.2), SPLIT_SEED)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, validation = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "validation")
+        run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.logistic_regression(0.0))
+        run.predictions = _materialize(spark, run.predictions, "predictions", "train_validate_logistic_author_split")
+    finally:
+        rows.unpersist()
+    return md.validation_metrics(run)
+
+
 def train_validate_logistic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression on comment and parent TF-IDF only."""
     return _run(spark, data_dir, "train_validate_logistic_text", fx.feature_pipeline("text"),

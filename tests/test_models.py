@@ -122,3 +122,11 @@ def test_exploration_report_writes_every_section(spark, small_dir):
     assert set(index) == {name for name, _ in report.SECTIONS}
     for name, r in index.items():
         assert spark.read.parquet(r["path"]).count() == r["n_rows"]
+
+
+def test_author_split_keeps_each_author_on_one_side(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/labelled_comments.parquet")
+    group = F.coalesce(F.col("author"), F.concat(F.lit("id:"), F.col("id").cast("string")))
+    sided = df.withColumn("side", sampling.split_side(group, (0.8, 0.2), 22))
+    mixed = sided.filter(F.col("author").isNotNull()).groupBy("author").agg(F.countDistinct("side").alias("k"))
+    assert mixed.filter("k > 1").count() == 0
