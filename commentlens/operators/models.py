@@ -77,18 +77,29 @@ class TrainedRun:
     n_validation: int
 
 
+# Linear models do little work per L-BFGS iteration, so on a small input each extra
+# aggregation level costs more than the parallelism gains: at depth 2, Spark's tree
+# aggregation adds a merge stage above 5 partitions.
+LINEAR_MODEL_PARTITIONS = 4
+
+
 def fit_and_score(train: DataFrame, validation: DataFrame, features: Pipeline, classifier_for,
-                  score_col: str = "probability", spread_input: bool = True) -> TrainedRun:
+                  score_col: str = "probability", spread_input: bool | int = True) -> TrainedRun:
     """Fits feature stages and a classifier on ``train`` and scores ``validation``.
 
     ``classifier_for`` receives the fitted training features (to read the input
     width, for instance) and returns an unfitted estimator. ``spread_input``
-    spreads a small training table over every core; it pays off most for
-    compute-heavy fits (forests, networks) and is a no-op on large tables.
+    spreads a small training table over every core (or over the given number of
+    partitions); it pays off most for compute-heavy fits (forests, networks) and
+    is a no-op on large tables.
     """
     feature_model = features.fit(train)
     vectors = feature_model.transform(train).select("label", "features")
-    train_features = (spread(vectors) if spread_input else vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    if spread_input is True:
+        vectors = spread(vectors)
+    elif spread_input:
+        vectors = spread(vectors, int(spread_input))
+    train_features = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train_features.count()
         classifier = classifier_for(train_features)

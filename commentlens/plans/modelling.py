@@ -91,7 +91,7 @@ def train_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     Saves the fitted feature stages and model under ``models/train_validate_logistic``.
     """
     return _run(spark, data_dir, "train_validate_logistic", fx.feature_pipeline("all"),
-                lambda _: md.logistic_regression(0.0), save=True)
+                lambda _: md.logistic_regression(0.0), save=True, spread_input=md.LINEAR_MODEL_PARTITIONS)
 
 
 def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,8 @@ def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) ->
         StorageLevel.MEMORY_AND_DISK)
     try:
         train, validation = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "validation")
-        run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.logistic_regression(0.0))
+        run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.logistic_regression(0.0),
+                               spread_input=md.LINEAR_MODEL_PARTITIONS)
         run.predictions = _materialize(spark, run.predictions, "predictions", "train_validate_logistic_author_split")
     finally:
         rows.unpersist()
@@ -117,7 +118,7 @@ def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) ->
 def train_validate_logistic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression on comment and parent TF-IDF only."""
     return _run(spark, data_dir, "train_validate_logistic_text", fx.feature_pipeline("text"),
-                lambda _: md.logistic_regression(0.0))
+                lambda _: md.logistic_regression(0.0), spread_input=md.LINEAR_MODEL_PARTITIONS)
 
 
 def train_validate_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def train_validate_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear hinge-loss classifier (L2 0.1); ROC AUC from the raw margin."""
     return _run(spark, data_dir, "train_validate_linear_svm", fx.feature_pipeline("all"),
-                lambda _: md.linear_svm(0.1), score_col="rawPrediction")
+                lambda _: md.linear_svm(0.1), score_col="rawPrediction", spread_input=md.LINEAR_MODEL_PARTITIONS)
 
 
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
