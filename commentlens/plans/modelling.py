@@ -199,8 +199,9 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with _persisted_sides(spark, data_dir) as (train, validation):
         feature_model = fx.feature_pipeline("all").fit(train)
-        feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED)))
-                         .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+        folded = train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED))
+        feats = S.spread(feature_model.transform(folded).select("id", "label", "features", "fold"),
+                         md.LINEAR_MODEL_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lr = md.logistic_regression()
             regs, nets = [0.01, 0.1, 1.0], [0.0, 0.5, 1.0]
