@@ -299,6 +299,19 @@ def fit_train_score_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
+def heldout_accuracy_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the saved held-out model per community of the complete held-out
+    rows, with row counts and the share predicted as label 1, to find communities
+    the model serves badly."""
+    model = load_or_fit_heldout_model(spark, data_dir)
+    held = quality.complete_rows(tables.heldout_comments(spark, data_dir))
+    scored = score_rows(model, held, ["id", "label", "subreddit"])
+    return (scored.groupBy("subreddit")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg((F.col("prediction") == F.col("label").cast("double")).cast("double")).alias("accuracy"),
+                 F.avg("prediction").alias("predicted_1_share")))
+
+
 # ---------------------------------------------------------------- feature tables
 
 def build_feature_table(spark: SparkSession, data_dir: str, feature_set: str = "all") -> DataFrame:

@@ -130,3 +130,18 @@ def test_author_split_keeps_each_author_on_one_side(spark, sf_dir):
     sided = df.withColumn("side", sampling.split_side(group, (0.8, 0.2), 22))
     mixed = sided.filter(F.col("author").isNotNull()).groupBy("author").agg(F.countDistinct("side").alias("k"))
     assert mixed.filter("k > 1").count() == 0
+
+
+def test_heldout_accuracy_by_subreddit_matches_pandas(spark, small_dir):
+    from commentlens.operators import quality as q
+    from commentlens.plans import modelling
+    got = {r["subreddit"]: r for r in modelling.heldout_accuracy_by_subreddit(spark, small_dir).collect()}
+    model = modelling.load_or_fit_heldout_model(spark, small_dir)
+    held = q.complete_rows(spark.read.parquet(f"{small_dir}/heldout_comments.parquet"))
+    pdf = modelling.score_rows(model, held, ["id", "label", "subreddit"]).toPandas()
+    pdf["hit"] = (pdf["prediction"] == pdf["label"]).astype(float)
+    want = pdf.groupby("subreddit").agg(n=("hit", "size"), accuracy=("hit", "mean"))
+    assert set(got) == set(want.index)
+    for sub, row in want.iterrows():
+        assert got[sub]["n"] == row["n"]
+        assert got[sub]["accuracy"] == pytest.approx(row["accuracy"], abs=1e-12)
