@@ -27,6 +27,10 @@ SECTIONS = [
     ("top_authors_by_label", exploration.top_authors_by_label),
     ("vote_label_correlation", exploration.vote_label_correlation),
     ("time_label_distribution", exploration.time_label_distribution),
+    ("time_label_rate", exploration.time_label_rate),
+    ("score_band_label_share", exploration.score_band_label_share),
+    ("subreddit_label_lift", exploration.subreddit_label_lift),
+    ("author_label_consistency", exploration.author_label_consistency),
     ("distinct_subreddit_count", exploration.distinct_subreddit_count),
     ("rare_subreddit_count", exploration.rare_subreddit_count),
     ("histogram_by_label", distributions.histogram_by_label),
