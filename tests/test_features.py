@@ -120,3 +120,23 @@ def test_category_index_across_many_partitions(spark):
     model = StringIndexer(inputCol="s", outputCol="i", stringOrderType="frequencyDesc").fit(df)
     assert ours == list(model.labels)
     assert sorted(r[0] for r in ranks) == list(range(len(ours)))
+
+
+def test_calendar_parts_are_utc_whatever_the_session_zone(spark):
+    import datetime
+    from commentlens.functions import calendar
+    stamps = [datetime.datetime(2016, 12, 31, 23, 30, tzinfo=datetime.timezone.utc),
+              datetime.datetime(2016, 2, 29, 0, 5, tzinfo=datetime.timezone.utc),
+              datetime.datetime(2015, 3, 8, 6, 59, tzinfo=datetime.timezone.utc), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "id int, created_utc timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = {r["id"]: (r["year"], r["month"], r["day_of_week"], r["hour"])
+                   for r in df.select("id", *calendar.calendar_columns("created_utc")).collect()}
+            for i, t in enumerate(stamps):
+                want = (None,) * 4 if t is None else (t.year, t.month, t.isoweekday() % 7 + 1, t.hour)
+                assert got[i] == want, (zone, t)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
