@@ -69,15 +69,20 @@ def test_probabilities_sum_to_one_and_widths_agree(planted):
 
 
 def test_validation_rows_never_change_fitted_state(planted):
-    train, validation = _split(planted)
-    m1 = fx.feature_pipeline("all").fit(train)
-    m2 = fx.feature_pipeline("all").fit(train)
-    other = validation.withColumn("comment", F.lit("entirely different words"))
-    row = train.limit(5)
-    v1 = [r[0] for r in m1.transform(row).select("features").collect()]
-    v2 = [r[0] for r in m2.transform(row).select("features").collect()]
-    assert v1 == v2
-    assert other.count() == validation.count()
+    clean = quality.clean_comments(planted)
+    side = sampling.split_side("id", (0.8, 0.2), 22)
+    # Rewrite every validation row's text and community; the training side is untouched.
+    altered = (clean
+               .withColumn("comment", F.when(side == "validation", F.lit("entirely different words"))
+                           .otherwise(F.col("comment")))
+               .withColumn("subreddit", F.when(side == "validation", F.lit("unseen")).otherwise(F.col("subreddit"))))
+    fitted = []
+    for table in (clean, altered):
+        train, _ = sampling.train_validation_split(table, "id", (0.8, 0.2), 22)
+        fitted.append(fx.feature_pipeline("all").fit(train))
+    idf = [[st.idf.toArray().tolist() for st in m.stages if type(st).__name__ == "IDFModel"] for m in fitted]
+    labels = [[list(st.labels) for st in m.stages if type(st).__name__ == "StringIndexerModel"] for m in fitted]
+    assert idf[0] == idf[1] and labels[0] == labels[1]
 
 
 def test_split_ignores_partitioning(spark, sf_dir):
