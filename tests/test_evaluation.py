@@ -56,7 +56,9 @@ def test_roc_auc_brute_force_with_ties_and_small_blocks(spark):
     assert approx["a"] == pytest.approx(want, abs=0.005)
 
 
-def test_approx_roc_auc_within_bound(spark, sf_dir):
+@pytest.mark.parametrize("data", ["sf_dir", "odd_dir"])
+def test_approx_roc_auc_within_bound(spark, request, data):
+    sf_dir = request.getfixturevalue(data)
     exact = {r["run_id"]: r["roc_auc"] for r in pe.roc_auc_by_run(spark, sf_dir).collect()}
     approx = {r["run_id"]: r["roc_auc"] for r in pe.approx_roc_auc_by_run(spark, sf_dir).collect()}
     assert exact.keys() == approx.keys()
