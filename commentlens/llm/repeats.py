@@ -41,7 +41,7 @@ SHALLOW = 16
 #: A route with more different segments is dealt out string by string.
 WIDE = 4096
 #: Segments that a task gathers before it passes them on.
-GATHER = 2_000_000
+GATHER = 1_000_000
 
 _MARKS = "doc long, compare boolean, spans array<long>, routes array<long>"
 

@@ -21,3 +21,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def buckets(spark: SparkSession, per_partition: int = 8) -> int:
     """How many buckets to deal packed rows into; follows the shuffle width of the session."""
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder on the storage that ``path`` names, through Spark's file systems."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
