@@ -59,7 +59,7 @@ class _Bundle:
         place, path = fs.FileSystem.from_uri(root)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.uri, self.size, self.frames = f"{root}/{name}", 0, []
-        self.out = place.open_output_stream(f"{path}/{name}")
+        self.out = place.open_output_stream(f"{path}/{name}", compression=None)
         self.packer = zstandard.ZstdCompressor(level=3)
 
     def add(self, records: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
