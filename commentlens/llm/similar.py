@@ -6,8 +6,9 @@ shingles, so only these go into the inverted lists that suggest pairs:
 1. Shingles found in many documents of some task are counted; they come last in the
    order that says which shingles of a set are its rarest. Any order gives the same
    result, this one keeps passages that many documents quote out of the lists.
-2. In each list, the members are paired with the one that has the smallest id. The
-   links confirmed among these pairs already join large groups of near copies.
+2. The member with the smallest id heads its list. Each document is paired with the
+   head of most of its lists; the links confirmed among these pairs already join
+   large groups of near copies, and a second round pairs what is left of them.
 3. Then every list is paired in full, but only across the groups found so far.
 
 Suggested pairs first compare small histograms of their sets, which bound the overlap
@@ -39,6 +40,8 @@ CELLS = 128
 COMMON_SHARE, COMMON_DOCS = 0.001, 8
 #: The most common shingles that every task knows; further ones are ordered like rare ones.
 COMMON_KEPT = 200_000
+#: Rounds of pairing documents with the heads of their lists before lists are paired in full.
+HEAD_ROUNDS = 2
 #: Partners of one document that are searched together.
 TOGETHER = 500
 GATHER = 2_000_000
@@ -174,17 +177,51 @@ def _lists(table: pa.Table) -> pa.Table:
     return pa.table({"list": name, "id": doc[shared], "n": n[shared], "head": np.repeat(doc[begins], sizes)[shared]})
 
 
+def _can_link(percent: int, na, nb, cells_a: np.ndarray, cells_b: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes and histograms can overlap enough."""
+    apart = np.maximum(cells_a, cells_b) - np.minimum(cells_a, cells_b)
+    most = (na + nb - apart.sum(axis=1, dtype=np.int64)) // 2
+    return 100 * most >= percent * (na + nb - most)
+
+
+def _histograms(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
+
+
 def _possible(percent: int):
     """Keep pairs whose histograms allow the required overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            na, nb = (batch.column(k).to_numpy().astype(np.int64) for k in (2, 3))
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for k in (4, 5))
-            most = (na + nb - np.abs(a - b).sum(axis=1)) // 2
-            yield batch.select([0, 1]).filter(pa.array(100 * most >= percent * (na + nb - most)))
+            if batch.num_rows:
+                na, nb = (batch.column(k).to_numpy() for k in (2, 3))
+                yield batch.select([0, 1]).filter(pa.array(_can_link(percent, na, nb, *(_histograms(batch.column(k)) for k in (4, 5)))))
+
+    return run
+
+
+def _across(percent: int):
+    """Bucket side: pairs of one list and different groups whose histograms allow the required overlap."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("list")
+        name, doc, n, root = (table.column(c).to_numpy() for c in ("list", "id", "n", "root"))
+        cells, found, step = _histograms(table.column("cells")), [np.zeros((0, 2), np.int64)], 1
+        first = np.arange(len(name) - 1)
+        while True:  # every member with the next one, then with the one after that, in all lists at once
+            first = first[:np.searchsorted(first, len(name) - step)]
+            first = first[name[first] == name[first + step]]
+            if not len(first):
+                break
+            use = first[root[first] != root[first + step]]
+            for k in range(0, len(use), 20_000):
+                i = use[k:k + 20_000]
+                j = i + step
+                i = i[_can_link(percent, n[i], n[j], cells[i], cells[j])]
+                found.append(np.sort(np.stack([doc[i], doc[i + step]], axis=1), axis=1))
+            step += 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return run
 
@@ -234,11 +271,15 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+def _possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("cells").alias(f"cells{x}"))
-    possible = stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "na", "nb", "cellsa", "cellsb")
-                      .mapInArrow(_possible(percent), "a long, b long"), "possible_pairs")
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "na", "nb", "cellsa", "cellsb")
+            .mapInArrow(_possible(percent), "a long, b long"))
+
+
+def _links(possible: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough."""
+    possible = stored(possible, "possible_pairs")
     blocks = possible.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("blocks"))
     partners = possible.join(blocks, "a").select("a", F.col("b").alias("id"), F.pmod(F.xxhash64("b"), "blocks").alias("block"))
     searched = blocks.select("a", F.col("a").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
@@ -272,18 +313,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = sets.filter("id is not null and n > 0")
     lists = stored(named.select("id", "n", "digest", "rare").mapInArrow(_scatter(buckets(spark)), "bucket int, entries binary")
                    .groupBy("bucket").applyInArrow(_lists, "list long, id long, n long, head long"), "shingle_lists")
-    heads = lists.filter("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    first = stored(_links(heads, named, source, size, percent), "first_links")
-    group = components(first)
+    links = group = None
+    for _ in range(HEAD_ROUNDS):
+        heads = lists.filter("id != head").select("id", "head")
+        if group is not None:  # only heads of other groups
+            root = lambda x: group.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root"))
+            heads = heads.join(root("id"), "id", "left").join(root("head"), "head", "left").filter(
+                F.coalesce("id_root", "id") != F.coalesce("head_root", "head"))
+        best = F.max(F.struct("n", (-F.col("head")).alias("head"))).alias("best")
+        heads = heads.groupBy("id", "head").agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(best)
+        heads = heads.select((-F.col("best.head")).alias("a"), F.col("id").alias("b"))
+        found = _links(_possible_pairs(heads, named, percent), source, size, percent)
+        links = stored(found if links is None else links.union(found), "head_links")
+        group = components(links)
 
     member = lists.join(group.withColumnRenamed("node", "id"), "id", "left").select("list", "id", "n", F.coalesce("root", "id").alias("root"))
     mixed = member.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("list")
-    member = stored(member.join(mixed, "list"), "open_lists")
-    across = (member.alias("x").join(member.alias("y"), (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id"))
-                                     & (F.col("x.root") != F.col("y.root")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    second = _links(across.join(heads, ["a", "b"], "left_anti"), named, source, size, percent)
-    group = components(group.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second))
+    across = (member.join(mixed, "list").join(named.select("id", "cells"), "id")
+              .select(F.pmod(F.xxhash64("list"), F.lit(buckets(spark))).alias("bucket"), "list", "id", "n", "root", "cells")
+              .groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
+    group = components(links.union(_links(across, source, size, percent)))
 
     classes = named.groupBy("digest").agg(F.min("id").alias("first"))
     roots = classes.join(group, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("root"))
