@@ -68,7 +68,7 @@ def whitespace_tokens(c: str | Column) -> Column:
     tokenisation of ``pyspark.ml.feature.Tokenizer``, without its failure on null.
     """
     text = F.lower(_col(c))
-    trimmed = F.regexp_replace(text, F.lit(JAVA_SPACE_CLASS + "+$"), F.lit(""))
+    trimmed = F.regexp_replace(text, F.lit(JAVA_SPACE_CLASS + r"+\z"), F.lit(""))
     empty = F.array().cast("array<string>")
     return (F.when(text.isNull(), empty)
             .when((F.length(text) > 0) & (F.length(trimmed) == 0), empty)

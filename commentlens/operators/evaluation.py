@@ -94,8 +94,14 @@ def roc_auc(df: DataFrame, group: Sequence[str], label: str = "label", score: st
     """
     g = list(group)
     per_score = (labelled(df, label).groupBy(*g, score)
-                 .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                      F.count_if(F.col(label) == 0).alias("neg")))
+                 .agg(F.count_if(F.col(label) == 1).cast("double").alias("pos"),  # products of counts outgrow a bigint
+                      F.count_if(F.col(label) == 0).cast("double").alias("neg")))
+    return per_score_auc(per_score, g, score, blocks)
+
+
+def per_score_auc(per_score: DataFrame, group: Sequence[str], score: str, blocks: int = 256) -> DataFrame:
+    """:func:`roc_auc` from the numbers of positives (``pos``) and negatives (``neg``) of each score, as doubles."""
+    g = list(group)
     cuts = [i / blocks for i in range(1, blocks)]
     bounds = per_score.groupBy(*g).agg(
         F.percentile_approx(score, F.array(*[F.lit(q) for q in cuts]), 10 * blocks).alias("_bounds"))
@@ -128,7 +134,8 @@ def approx_roc_auc(df: DataFrame, group: Sequence[str], label: str = "label", sc
     g = list(group)
     cells = (labelled(df, label)
              .groupBy(*g, F.round(F.col(score), digits).alias("_cell"))
-             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+             .agg(F.count_if(F.col(label) == 1).cast("double").alias("pos"),
+                  F.count_if(F.col(label) == 0).cast("double").alias("neg")))
     below = Window.partitionBy(*g).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
     wins = F.col("pos") * F.col("_neg_below") + 0.5 * F.col("pos") * F.col("neg")

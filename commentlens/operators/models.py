@@ -23,8 +23,9 @@ from commentlens.session import spread
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100,
-                        features: str = "features", prefix: str = "") -> LogisticRegression:
-    return LogisticRegression(featuresCol=features, labelCol="label", maxIter=max_iter, regParam=reg_param,
+                        features: str = "features", prefix: str = "", standardize: bool = True) -> LogisticRegression:
+    """With ``standardize``, the penalty weighs every feature alike; without, rare terms are held back more."""
+    return LogisticRegression(featuresCol=features, standardization=standardize, labelCol="label", maxIter=max_iter, regParam=reg_param,
                               elasticNetParam=elastic_net, threshold=0.5,
                               predictionCol=f"{prefix}prediction", probabilityCol=f"{prefix}probability",
                               rawPredictionCol=f"{prefix}rawPrediction")

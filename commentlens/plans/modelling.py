@@ -262,7 +262,7 @@ def heldout_pipeline() -> Pipeline:
     """Regex tokens of comment and parent hashed to 8,192 buckets with IDF, one-hot
     community (unseen gives zeros), and logistic regression with L2 0.1."""
     features = fx.feature_pipeline("text_category", tokenizer="regex").getStages()
-    return Pipeline(stages=[*features, md.logistic_regression(0.1)])
+    return Pipeline(stages=[*features, md.logistic_regression(0.1, standardize=False)])
 
 
 def fit_heldout_model(spark: SparkSession, data_dir: str) -> PipelineModel:

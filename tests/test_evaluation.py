@@ -80,3 +80,8 @@ def test_precision_zero_when_nothing_predicted_positive(spark):
     df = spark.createDataFrame([(1, 0.0), (0, 0.0), (1, 0.0)], "label int, prediction double")
     row = ev.precision_recall_f1(df.withColumn("g", F.lit(1)), ["g"]).collect()[0]
     assert (row["precision"], row["recall"], row["f1"]) == (0.0, 0.0, 0.0)
+
+
+def test_roc_auc_of_more_rows_than_a_bigint_product_holds(spark):
+    df = spark.createDataFrame([(1, 1e-9, 4.1e9, 4.1e9), (1, 2e-9, 4.1e9, 0.0)], "run int, probability double, pos double, neg double")
+    assert abs(ev.per_score_auc(df, ["run"], "probability").first()["roc_auc"] - 0.75) < 1e-9

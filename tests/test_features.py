@@ -140,3 +140,8 @@ def test_calendar_parts_are_utc_whatever_the_session_zone(spark):
                 assert got[i] == want, (zone, t)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_whitespace_before_a_final_unicode_line_break_separates(spark):
+    got = spark.createDataFrame([("abc \u0085",)], "comment string").select(T.whitespace_tokens("comment")).first()[0]
+    assert got == ["abc", "\u0085"]
