@@ -51,12 +51,14 @@ def _layout(word, pair, text):
 
 
 SPACE = 2 * WORDS + PAIRS
+#: Where the parts of both models' counts begin.
+EDGES = np.linspace(0, 2 * SPACE, PARTS + 1).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush(counts: np.ndarray) -> pa.RecordBatch:
         at = np.flatnonzero(counts)
-        edges = np.searchsorted(at, np.linspace(0, 2 * SPACE, PARTS + 1).astype(np.int64))
+        edges = np.searchsorted(at, EDGES)
         rows = [(k, packing.pack([], [at[a:b], counts[at[a:b]]])) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "counts"])
 
@@ -79,18 +81,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sum(table: pa.Table) -> pa.Table:
     at, n = packing.unpack_all(table.column("counts").to_pylist(), [], [np.int64] * 2)
-    order = np.argsort(at, kind="stable")
-    begins = packing.group_starts(at[order])
-    return pa.table({"at": at[order][begins], "n": np.add.reduceat(n[order], begins)})
+    part = table.column("part")[0].as_py()
+    counts = np.bincount(at - EDGES[part], n, minlength=EDGES[part + 1] - EDGES[part]).astype(np.float32)
+    return pa.table({"part": pa.array([part], pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def fit(docs: DataFrame, text_col: str, is_target) -> np.ndarray:
     """Counts of the background (row 0) and the target model (row 1); their size is fixed."""
     rows = (docs.select(F.col(text_col).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
-            .mapInArrow(_count, "part int, counts binary").groupBy("part").applyInArrow(_sum, "at long, n long").toPandas())
-    counts = np.zeros(2 * SPACE)
-    counts[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return counts.reshape(2, SPACE).astype(np.float32)
+            .mapInArrow(_count, "part int, counts binary").groupBy("part").applyInArrow(_sum, "part int, counts binary").collect())
+    counts = np.zeros(2 * SPACE, np.float32)
+    for part, values in rows:
+        counts[EDGES[part]:EDGES[part + 1]] = np.frombuffer(values, np.float32)
+    return counts.reshape(2, SPACE)
 
 
 def _losses(counts: np.ndarray, word, pair, before) -> np.ndarray:
