@@ -12,14 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (IDF, HashingTF, OneHotEncoder, RegexTokenizer, SQLTransformer,
-                                StandardScaler, StringIndexer, Tokenizer, VectorAssembler)
-from pyspark.sql import DataFrame, Window
+                                StandardScaler, Tokenizer, VectorAssembler)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
 from commentlens.functions.vectors import explode_vector, vector_parts
-from commentlens.operators.explore import attach_group_count, group_counts
-from commentlens.session import checkpoint_dir
+from commentlens.operators.categories import CategoryPositions
+from commentlens.operators.explore import attach_group_count
 
 NUMERIC_COLUMNS = ["score", "month", "day_of_week", "hour", "word_count", "total_punctuation"]
 FEATURE_SETS = ("comment", "numeric", "text", "text_category", "all")
@@ -37,41 +37,15 @@ def collapse_rare(df: DataFrame, col: str, min_count: int = 2, other: str = "oth
                             .otherwise(F.col(col))).drop("_n")
 
 
-def category_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, n, index) over non-null values, most frequent first, ties by value.
+def one_hot_stages(col: str, out: str, min_count: int = 1) -> list:
+    """Category positions and their one-hot vector.
 
-    The ranking is distributed: the counts are range-sorted, each row is tagged
-    with its partition and its position inside it (checkpointed, so every use
-    sees the same tagging), and an index is the row's position plus the sizes
-    of all earlier partitions, a prefix over one row per partition.
-    """
-    checkpoint_dir(df.sparkSession)
-    counts = group_counts(df.filter(F.col(col).isNotNull()), [col])
-    tagged = (counts.orderBy(F.desc("n"), F.asc(col))
-              .select(col, "n", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_pos"))
-              .checkpoint(eager=True))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .select(col, "n", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int").alias(f"{col}_index")))
-
-
-def category_indexer(col: str, out: str) -> StringIndexer:
-    """Frequency-ordered index (ties alphabetical); unseen values and null map to the
-    extra index equal to the number of categories."""
-    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc",
-                         handleInvalid="keep")
-
-
-def one_hot(index_col: str, out: str) -> OneHotEncoder:
-    """One-hot vector of width n over an index from :func:`category_indexer`.
-
-    The indexer's extra index n (unseen or null) is the last category, which
+    Unseen values and null get the extra position after all others, which
     ``dropLast`` removes, so those rows get an all-zero vector.
     """
-    return OneHotEncoder(inputCols=[index_col], outputCols=[out], dropLast=True, handleInvalid="error")
+    position = f"{col}_position"
+    return [CategoryPositions(inputCol=col, outputCol=position, minCount=min_count),
+            OneHotEncoder(inputCols=[position], outputCols=[out], dropLast=True, handleInvalid="error")]
 
 
 # ---------------------------------------------------------------- text
@@ -157,13 +131,14 @@ def column_minima(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
 
 def feature_pipeline(feature_set: str = "all", num_features: int = 8192, tokenizer: str = "whitespace",
                      numeric_inputs: Sequence[str] = NUMERIC_COLUMNS, scale: bool = True,
-                     pre_stages: Sequence[Transformer] = ()) -> Pipeline:
+                     pre_stages: Sequence[Transformer] = (), min_category_rows: int = 1) -> Pipeline:
     """Stages from clean comment rows to a ``features`` vector.
 
     Feature sets, in vector order: ``comment`` (comment TF-IDF), ``numeric``
     (scaled numeric inputs), ``text`` (comment and parent TF-IDF),
     ``text_category`` (text plus one-hot community) and ``all`` (text, one-hot
-    community and scaled numeric inputs).
+    community and scaled numeric inputs). Communities with fewer than
+    ``min_category_rows`` fitting rows share one position.
     """
     if feature_set not in FEATURE_SETS:
         raise ValueError(f"unknown feature set {feature_set!r}")
@@ -176,7 +151,7 @@ def feature_pipeline(feature_set: str = "all", num_features: int = 8192, tokeniz
         stages += text_tf_idf_stages("parent_comment", "parent_comment", num_features, tokenizer)
         blocks.append("features_parent_comment")
     if feature_set in ("text_category", "all"):
-        stages += [category_indexer("subreddit", "subreddit_index"), one_hot("subreddit_index", "subreddit_vec")]
+        stages += one_hot_stages("subreddit", "subreddit_vec", min_category_rows)
         blocks.append("subreddit_vec")
     if feature_set in ("numeric", "all"):
         stages.append(VectorAssembler(inputCols=list(numeric_inputs), outputCol="numeric_raw",

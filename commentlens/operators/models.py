@@ -14,12 +14,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, RandomForestClassifier)
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators import evaluation as ev
-from commentlens.session import spread
+from commentlens.operators.sampling import train_validation_split
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100,
@@ -78,33 +79,52 @@ class TrainedRun:
     n_validation: int
 
 
-# Linear models do little work per L-BFGS iteration, so on a small input each extra
-# aggregation level costs more than the parallelism gains: at depth 2, Spark's tree
-# aggregation adds a merge stage above 5 partitions.
-LINEAR_MODEL_PARTITIONS = 4
+#: Fits read their rows in at least FIT_PARTITIONS partitions of at most about ROWS_PER_PARTITION
+#: rows. Both follow from the table alone, so a model does not depend on the cluster's size. Above five,
+#: each iteration of a linear model needs a second stage, which costs small tables more than it gains.
+FIT_PARTITIONS, ROWS_PER_PARTITION = 5, 100_000
+#: Numbers of iterations that early stopping tries in turn.
+ITERATIONS = (1, 2, 3, 5, 8, 13, 21, 34, 55, 100)
+
+
+def fit_rows(vectors: DataFrame, n_rows: int, key: str = "id") -> DataFrame:
+    """Feature rows dealt and ordered by ``key``, so each fit sees them alike whatever their source's partitions."""
+    partitions = max(FIT_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
+    return vectors.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def fit_stopping_early(classifier: LogisticRegression, rows: DataFrame, seed: int = 7):
+    """Fit with the number of iterations that ranks a fifth of the training rows best.
+
+    An unregularised model over many rare terms soon learns its training rows by heart.
+    The model is first fitted on four fifths of ``rows`` with more and more iterations,
+    until the area under the ROC curve of the last fifth falls, and then on all of them.
+    """
+    inner, outer = train_validation_split(rows, "id", (0.8, 0.2), seed)
+    measure = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=classifier.getRawPredictionCol())
+    best, best_score = ITERATIONS[0], -1.0
+    for n in ITERATIONS:
+        score = measure.evaluate(classifier.copy({classifier.maxIter: n}).fit(inner).transform(outer))
+        if score < best_score:
+            break
+        best, best_score = n, score
+    return classifier.copy({classifier.maxIter: best}).fit(rows)
 
 
 def fit_and_score(train: DataFrame, validation: DataFrame, features: Pipeline, classifier_for,
-                  score_col: str = "probability", spread_input: bool | int = True) -> TrainedRun:
+                  score_col: str = "probability", stop_early: bool = False) -> TrainedRun:
     """Fits feature stages and a classifier on ``train`` and scores ``validation``.
 
     ``classifier_for`` receives the fitted training features (to read the input
-    width, for instance) and returns an unfitted estimator. ``spread_input``
-    spreads a small training table over every core (or over the given number of
-    partitions); it pays off most for compute-heavy fits (forests, networks) and
-    is a no-op on large tables.
+    width, for instance) and returns an unfitted estimator.
     """
+    n_train = train.count()
     feature_model = features.fit(train)
-    vectors = feature_model.transform(train).select("label", "features")
-    if spread_input is True:
-        vectors = spread(vectors)
-    elif spread_input:
-        vectors = spread(vectors, int(spread_input))
-    train_features = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = feature_model.transform(train).select("id", "label", "features")
+    train_features = fit_rows(vectors, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train_features.count()
         classifier = classifier_for(train_features)
-        fitted = classifier.fit(train_features)
+        fitted = fit_stopping_early(classifier, train_features) if stop_early else classifier.fit(train_features)
     finally:
         train_features.unpersist()
     model = PipelineModel(stages=[*feature_model.stages, fitted])

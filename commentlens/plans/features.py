@@ -10,6 +10,7 @@ from commentlens import session as S
 from commentlens.functions import calendar
 from commentlens.functions import text as T
 from commentlens.functions.vectors import vector_parts
+from commentlens.operators import categories
 from commentlens.operators import features as fx
 from commentlens.operators import quality
 from commentlens.plans.exploration import CLEAN_COMMENTS_SQL
@@ -157,7 +158,7 @@ def index_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out rows, and returned as saved.
     """
     path = S.model_path(spark, data_dir, "subreddit_index")
-    fx.category_index(_comments(spark, data_dir), "subreddit").write.mode("overwrite").parquet(path)
+    categories.category_index(_comments(spark, data_dir), "subreddit").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -170,13 +171,11 @@ FROM (SELECT subreddit, count(*) AS n FROM labelled_comments WHERE subreddit IS
 def one_hot_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out communities one-hot encoded with the training index (unseen: all zeros).
 
-    Uses the fitted ``StringIndexer`` / ``OneHotEncoder`` stages of the models,
-    and reports each row's vector width and its single active position.
+    Uses the category stages of the models, and reports each row's vector width and its single active position.
     """
     train = _comments(spark, data_dir)
     held = tables.heldout_comments(spark, data_dir)
-    model = Pipeline(stages=[fx.category_indexer("subreddit", "subreddit_index"),
-                             fx.one_hot("subreddit_index", "subreddit_vec")]).fit(train)
+    model = Pipeline(stages=fx.one_hot_stages("subreddit", "subreddit_vec")).fit(train)
     parts = vector_parts("subreddit_vec")
     return model.transform(held).select("id", "subreddit", parts["size"].alias("vector_size"),
                                         F.get(parts["indices"], 0).alias("active_index"))
@@ -191,7 +190,7 @@ FROM heldout_comments h LEFT JOIN idx ON h.subreddit = idx.subreddit
 
 def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capitals, words and punctuation of each comment and its parent."""
-    return S.spread(_comments(spark, data_dir)).select("id", "label", *T.text_statistics())
+    return _comments(spark, data_dir).select("id", "label", *T.text_statistics())
 
 
 def _count_sql(col: str, pattern: str) -> str:
@@ -237,7 +236,7 @@ def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
 def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments without punctuation and stop words, case kept: topic-model input."""
     stop = stop_word_list(spark, data_dir)
-    return S.spread(_comments(spark, data_dir)).select("id", "comment",
+    return _comments(spark, data_dir).select("id", "comment",
                                                        T.clean_text("comment", stop).alias("comment_clean"))
 
 

@@ -76,9 +76,9 @@ def _save(spark: SparkSession, model: PipelineModel, name: str, data_dir: str) -
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, features: Pipeline, classifier_for,
-         score_col: str = "probability", save: bool = False, spread_input: bool = True) -> DataFrame:
+         score_col: str = "probability", save: bool = False, stop_early: bool = False) -> DataFrame:
     with _persisted_sides(spark, data_dir) as (train, validation):
-        run = md.fit_and_score(train, validation, features, classifier_for, score_col, spread_input)
+        run = md.fit_and_score(train, validation, features, classifier_for, score_col, stop_early)
         if save:
             _save(spark, run.model, name, data_dir)
         run.predictions = _materialize(spark, run.predictions, "predictions", name)
@@ -91,7 +91,7 @@ def train_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     Saves the fitted feature stages and model under ``models/train_validate_logistic``.
     """
     return _run(spark, data_dir, "train_validate_logistic", fx.feature_pipeline("all"),
-                lambda _: md.logistic_regression(0.0), save=True, spread_input=md.LINEAR_MODEL_PARTITIONS)
+                lambda _: md.logistic_regression(0.0), save=True, stop_early=True)
 
 
 def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) ->
     try:
         train, validation = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "validation")
         run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.logistic_regression(0.0),
-                               spread_input=md.LINEAR_MODEL_PARTITIONS)
+                               stop_early=True)
         run.predictions = _materialize(spark, run.predictions, "predictions", "train_validate_logistic_author_split")
     finally:
         rows.unpersist()
@@ -118,7 +118,7 @@ def train_validate_logistic_author_split(spark: SparkSession, data_dir: str) ->
 def train_validate_logistic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression on comment and parent TF-IDF only."""
     return _run(spark, data_dir, "train_validate_logistic_text", fx.feature_pipeline("text"),
-                lambda _: md.logistic_regression(0.0), spread_input=md.LINEAR_MODEL_PARTITIONS)
+                lambda _: md.logistic_regression(0.0), stop_early=True)
 
 
 def train_validate_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +145,13 @@ def train_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_validate_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward network (hidden 128 and 64) on all features; input width from the data."""
     return _run(spark, data_dir, "train_validate_perceptron", fx.feature_pipeline("all"),
-                lambda feats: md.multilayer_perceptron(md.feature_width(feats)), spread_input=True)
+                lambda feats: md.multilayer_perceptron(md.feature_width(feats)))
 
 
 def train_validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear hinge-loss classifier (L2 0.1); ROC AUC from the raw margin."""
     return _run(spark, data_dir, "train_validate_linear_svm", fx.feature_pipeline("all"),
-                lambda _: md.linear_svm(0.1), score_col="rawPrediction", spread_input=md.LINEAR_MODEL_PARTITIONS)
+                lambda _: md.linear_svm(0.1), score_col="rawPrediction")
 
 
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +170,10 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
                  VectorAssembler(inputCols=["features_comment", "features_parent_comment", "subreddit_vec",
                                             "scaled_numeric_shifted"], outputCol="features_nonnegative")]
         feature_model = Pipeline(stages=[*base, *extra]).fit(train)
-        feats = (S.spread(feature_model.transform(train).select("label", "features", "features_nonnegative"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        vectors = feature_model.transform(train).select("id", "label", "features", "features_nonnegative")
+        feats = md.fit_rows(vectors, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lr = md.logistic_regression(0.0, prefix="lr_").fit(feats)
+            lr = md.fit_stopping_early(md.logistic_regression(0.0, prefix="lr_"), feats)
             rf = md.random_forest(FOREST_SEED, prefix="rf_").fit(feats)
             nb = md.naive_bayes(1.0, features="features_nonnegative", prefix="nb_").fit(feats)
         finally:
@@ -200,8 +200,8 @@ def tune_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     with _persisted_sides(spark, data_dir) as (train, validation):
         feature_model = fx.feature_pipeline("all").fit(train)
         folded = train.withColumn("fold", sampling.fold_index("id", 5, FOLD_SEED))
-        feats = S.spread(feature_model.transform(folded).select("id", "label", "features", "fold"),
-                         md.LINEAR_MODEL_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+        feats = md.fit_rows(feature_model.transform(folded).select("id", "label", "features", "fold"),
+                            train.count()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lr = md.logistic_regression()
             regs, nets = [0.01, 0.1, 1.0], [0.0, 0.5, 1.0]
@@ -230,8 +230,9 @@ def tune_perceptron_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     {512-256, 256-128, 128-64}; ties go to the smaller block size, then the smaller network."""
     with _persisted_sides(spark, data_dir) as (train, _):
         feature_model = fx.feature_pipeline("all").fit(train)
-        feats = S.spread(feature_model.transform(train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED)))
-                         .select("id", "label", "features", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+        folded = train.withColumn("fold", sampling.fold_index("id", 3, FOLD_SEED))
+        feats = md.fit_rows(feature_model.transform(folded).select("id", "label", "features", "fold"),
+                            train.count()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             width = md.feature_width(feats)
             mlp = md.multilayer_perceptron(width)

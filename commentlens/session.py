@@ -97,20 +97,6 @@ def local_path(path: str) -> str | None:
     return path if os.path.isabs(path) else None
 
 
-def spread(df, minimum: int | None = None):
-    """At least as many partitions as the session has task slots.
-
-    Small inputs (a Parquet file of one row group is one partition) are
-    redistributed so iterative training and heavy row-local text work use every
-    core; inputs that already have more partitions are returned unchanged, so
-    large tables are never reshuffled by this call.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable location of a model fitted on the tables in ``data_dir``.
 

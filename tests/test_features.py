@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, Tokeniz
 from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
+from commentlens.operators import categories
 from commentlens.operators import features as fx
 from commentlens.plans import features as pf
 
@@ -86,7 +87,7 @@ def test_hashed_counts_sum_to_token_count_and_match_hashing_tf(spark, small_dir)
 
 def test_category_index_matches_string_indexer(spark, sf_dir):
     df = spark.read.parquet(f"{sf_dir}/labelled_comments.parquet").filter(F.col("subreddit").isNotNull())
-    ours = [r["subreddit"] for r in fx.category_index(df, "subreddit").orderBy("subreddit_index").collect()]
+    ours = [r["subreddit"] for r in categories.category_index(df, "subreddit").orderBy("subreddit_index").collect()]
     model = StringIndexer(inputCol="subreddit", outputCol="i", stringOrderType="frequencyDesc").fit(df)
     assert ours == list(model.labels)
 
@@ -113,8 +114,8 @@ def test_category_index_across_many_partitions(spark):
     previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ours = [r["s"] for r in fx.category_index(df, "s").orderBy("s_index").collect()]
-        ranks = fx.category_index(df, "s").select("s_index").collect()
+        ours = [r["s"] for r in categories.category_index(df, "s").orderBy("s_index").collect()]
+        ranks = categories.category_index(df, "s").select("s_index").collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     model = StringIndexer(inputCol="s", outputCol="i", stringOrderType="frequencyDesc").fit(df)

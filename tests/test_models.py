@@ -81,8 +81,9 @@ def test_validation_rows_never_change_fitted_state(planted):
         train, _ = sampling.train_validation_split(table, "id", (0.8, 0.2), 22)
         fitted.append(fx.feature_pipeline("all").fit(train))
     idf = [[st.idf.toArray().tolist() for st in m.stages if type(st).__name__ == "IDFModel"] for m in fitted]
-    labels = [[list(st.labels) for st in m.stages if type(st).__name__ == "StringIndexerModel"] for m in fitted]
-    assert idf[0] == idf[1] and labels[0] == labels[1]
+    labels = [[sorted(map(tuple, st.table.collect())) for st in m.stages if type(st).__name__ == "CategoryPositionsModel"]
+              for m in fitted]
+    assert idf[0] == idf[1] and labels[0] == labels[1] and labels[0][0]
 
 
 def test_split_ignores_partitioning(spark, sf_dir):
@@ -99,17 +100,29 @@ def test_split_ignores_partitioning(spark, sf_dir):
     assert abs(sampled - 0.1 * m) <= 4 * (0.09 * m) ** 0.5
 
 
-def test_unseen_category_is_all_zeros(spark):
-    from pyspark.ml import Pipeline
+def test_unseen_category_is_all_zeros(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
     train = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "s string")
     test = spark.createDataFrame([("a",), ("zzz",), (None,)], "s string")
-    model = Pipeline(stages=[fx.category_indexer("s", "i"), fx.one_hot("i", "v")]).fit(train)
-    vecs = [r["v"] for r in model.transform(test).collect()]
+    model = Pipeline(stages=fx.one_hot_stages("s", "v")).fit(train)
+    model.write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    vecs, again = ([r["v"] for r in m.transform(test.coalesce(1)).collect()] for m in (model, loaded))
+    assert vecs == again
     assert all(v.size == 3 for v in vecs)
     assert vecs[0].toArray().tolist() == [0.0, 1.0, 0.0]
     assert vecs[1].numNonzeros() == 0 and vecs[2].numNonzeros() == 0
 
 
+def test_rare_categories_share_one_position(spark):
+    from pyspark.ml import Pipeline
+    train = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("d",), ("d",), ("d",), (None,)], "s string")
+    test = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("zzz",), (None,)], "s string")
+    model = Pipeline(stages=fx.one_hot_stages("s", "v", min_count=2)).fit(train)
+    vecs = {r["s"]: r["v"].toArray().tolist() for r in model.transform(test).collect()}
+    assert vecs == {"d": [1, 0, 0], "b": [0, 1, 0], "a": [0, 0, 1], "c": [0, 0, 1], "zzz": [0, 0, 0], None: [0, 0, 0]}
+
+
 def test_feature_tables_share_one_layout(spark, small_dir):
     from commentlens.plans import modelling
     built = modelling.build_feature_table(spark, small_dir)
@@ -150,3 +163,19 @@ def test_heldout_accuracy_by_subreddit_matches_pandas(spark, small_dir):
     for sub, row in want.iterrows():
         assert got[sub]["n"] == row["n"]
         assert got[sub]["accuracy"] == pytest.approx(row["accuracy"], abs=1e-12)
+
+
+@pytest.mark.parametrize("job", ["train_validate_logistic", "train_validate_logistic_text"])
+def test_unregularised_logistic_does_not_overfit(spark, job):
+    from commentlens.plans import modelling
+    from tests.conftest import data_root
+    metrics = getattr(modelling, job)(spark, f"{data_root()}/sf0.1").first()
+    assert metrics["accuracy"] >= 0.60 and metrics["roc_auc"] >= 0.65, metrics
+
+
+def test_forest_ignores_input_partitions(planted):
+    def fit(n):
+        train, validation = _split(planted.repartition(n))
+        run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.random_forest(3))
+        return [r["probability"] for r in run.predictions.orderBy("id").collect()]
+    assert fit(2) == pytest.approx(fit(8), abs=1e-9)
