@@ -100,9 +100,8 @@ def clean_text(c: str | Column, stop_words: list[str]) -> Column:
     has already gone from the text. Null stays null; no remaining word gives ''.
     """
     normalized = sorted({w.replace("'", "") for w in stop_words})
-    stop = F.array(*[F.lit(w) for w in normalized]) if normalized else F.array().cast("array<string>")
     pieces = words(strip_punctuation(c))
-    kept = F.filter(pieces, lambda w: ~F.array_contains(stop, F.lower(w)))
+    kept = F.filter(pieces, lambda w: ~F.lower(w).isin(normalized))
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(kept, " "))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -72,6 +73,7 @@ def _materialize(spark: SparkSession, df: DataFrame, kind: str, name: str) -> Da
 def _save(spark: SparkSession, model: PipelineModel, name: str, data_dir: str) -> str:
     path = S.model_path(spark, data_dir, name)
     model.write().overwrite().save(path)
+    S.mark_saved(spark, path)
     return path
 
 
@@ -154,6 +156,27 @@ def train_validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
                 lambda _: md.linear_svm(0.1), score_col="rawPrediction")
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation metrics of three classifiers on four feature sets, to see which features earn their cost.
+
+    All fits share one split. In ``all``, communities with one training row share a position.
+    """
+    classifiers = {"logistic": md.logistic_regression(0.0), "forest": md.random_forest(FOREST_SEED),
+                   "bayes": md.naive_bayes(1.0)}
+    results = []
+    with _persisted_sides(spark, data_dir) as (train, validation):
+        shift = fx.shift_to_nonnegative(fx.column_minima(train, fx.NUMERIC_COLUMNS), fx.NUMERIC_COLUMNS)
+        for feature_set in ("comment", "numeric", "text", "all"):
+            for name, classifier in classifiers.items():
+                shifted = {"numeric_inputs": SHIFTED_NUMERIC, "pre_stages": [shift]} if name == "bayes" else {}
+                features = fx.feature_pipeline(feature_set, min_category_rows=2, **shifted)
+                run = md.fit_and_score(train, validation, features, lambda _, c=classifier: c, stop_early=name == "logistic")
+                run.predictions = _materialize(spark, run.predictions, "predictions", f"{name}_{feature_set}")
+                results.append(md.validation_metrics(run).select(
+                    F.lit(name).alias("classifier"), F.lit(feature_set).alias("feature_set"), "*"))
+    return reduce(DataFrame.unionByName, results)
+
+
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, forest and naive Bayes on all features, combined by majority vote.
 
@@ -275,10 +298,8 @@ def fit_heldout_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def load_or_fit_heldout_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    try:
-        return PipelineModel.load(S.model_path(spark, data_dir, HELDOUT_MODEL))
-    except Exception:
-        return fit_heldout_model(spark, data_dir)
+    path = S.model_path(spark, data_dir, HELDOUT_MODEL)
+    return PipelineModel.load(path) if S.is_saved(spark, path) else fit_heldout_model(spark, data_dir)
 
 
 def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -333,9 +354,9 @@ def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out comments through the feature stages fitted on training rows,
     giving vectors of the model's layout (unseen communities are all zeros)."""
     path = S.model_path(spark, data_dir, "features_all")
-    try:
+    if S.is_saved(spark, path):
         model = PipelineModel.load(path)
-    except Exception:
+    else:
         train, _ = _sides(spark, data_dir)
         model = fx.feature_pipeline("all").fit(train)
         _save(spark, model, "features_all", data_dir)

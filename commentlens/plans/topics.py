@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +54,16 @@ def fit_topic_model(spark: SparkSession, data_dir: str):
     vocab = spark.read.parquet(f"{root}/vocabulary")
     terms = tp.vocabulary_terms(vocab)
     if not terms:
+        S.mark_saved(spark, root)
         return None, vocab
-    vectors = tp.count_vectorizer(terms, "terms").transform(docs)
-    model = tp.fit_lda(vectors, K_TOPICS, LDA_ITERATIONS, LDA_SEED)
+    counted = tp.count_vectorizer(terms, "terms").transform(docs).select("id", "features")
+    vectors = md.fit_rows(counted, docs.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = tp.fit_lda(vectors, K_TOPICS, LDA_ITERATIONS, LDA_SEED)
+    finally:
+        vectors.unpersist()
     model.write().overwrite().save(f"{root}/lda")
+    S.mark_saved(spark, root)
     return model, vocab
 
 
@@ -75,11 +82,11 @@ def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     1/k per topic, as a comment without vocabulary terms does.
     """
     root = S.model_path(spark, data_dir, "topic_model")
-    try:
+    if S.is_saved(spark, root):
         vocab = spark.read.parquet(f"{root}/vocabulary")
         terms = tp.vocabulary_terms(vocab)
         model = tp.load_lda(f"{root}/lda") if terms else None
-    except Exception:
+    else:
         model, vocab = fit_topic_model(spark, data_dir)
         terms = tp.vocabulary_terms(vocab)
     docs = cleaned(tables.labelled_comments(spark, data_dir), _stop_words(spark, data_dir))

@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.commentlens.outputDir"
@@ -97,6 +98,27 @@ def local_path(path: str) -> str | None:
     return path if os.path.isabs(path) else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; any other failure to look is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def mark_saved(spark: SparkSession, path: str) -> None:
+    """Note that everything under ``path`` has been written."""
+    spark.range(1).selectExpr("'saved' AS value").write.mode("overwrite").text(f"{path}/saved")
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`mark_saved` has run for ``path``; a save that was cut short doesn't count."""
+    return exists(spark, f"{path}/saved/_SUCCESS")
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable location of a model fitted on the tables in ``data_dir``.
 

@@ -179,3 +179,12 @@ def test_forest_ignores_input_partitions(planted):
         run = md.fit_and_score(train, validation, fx.feature_pipeline("all"), lambda _: md.random_forest(3))
         return [r["probability"] for r in run.predictions.orderBy("id").collect()]
     assert fit(2) == pytest.approx(fit(8), abs=1e-9)
+
+
+def test_feature_sets_are_compared_on_one_split(spark, sf_dir):
+    from commentlens.plans import modelling
+    rows = {(r["classifier"], r["feature_set"]): r for r in modelling.compare_feature_sets(spark, sf_dir).collect()}
+    assert set(rows) == {(c, s) for c in ("logistic", "forest", "bayes") for s in ("comment", "numeric", "text", "all")}
+    assert len({(r["n_train"], r["n_validation"]) for r in rows.values()}) == 1
+    assert rows["logistic", "comment"]["roc_auc"] >= 0.60
+    assert all(rows[c, "numeric"]["roc_auc"] >= 0.52 for c in ("logistic", "forest", "bayes"))
