@@ -36,6 +36,8 @@ from commentlens.sources import tables
 SHINGLE, PERCENT = 4, 85
 #: Cells of the histogram that bounds the overlap of two sets.
 CELLS = 128
+#: Sets with more shingles than that per cell also get a finer histogram; in full cells, all sets look alike.
+PER_CELL = 8
 #: Shingles are counted as common from this share of a task's documents on, at least COMMON_DOCS.
 COMMON_SHARE, COMMON_DOCS = 0.001, 8
 #: The most common shingles that every task knows; further ones are ordered like rare ones.
@@ -96,6 +98,14 @@ def _needed(percent: int, n):
     return -(-percent * n // 100)
 
 
+def _fine(h: np.ndarray) -> bytes | None:
+    """A histogram whose cells, a power of two, hold at most ``PER_CELL`` shingles on average; None where ``CELLS`` are enough."""
+    if len(h) <= CELLS * PER_CELL:
+        return None
+    cells = 1 << (-(-len(h) // PER_CELL) - 1).bit_length()
+    return np.minimum(np.bincount((h >> np.uint64(32)).astype(np.int64) % cells, minlength=cells), 255).astype(np.uint8).tobytes()
+
+
 def _signatures(size: int, percent: int, common):
     """Task side: size, digest and histogram of each set, and its rarest shingles."""
 
@@ -109,6 +119,7 @@ def _signatures(size: int, percent: int, common):
                 edges = np.append(0, np.cumsum(n))
                 total = np.append(np.uint64(0), np.cumsum(hashing.mix(h)))
                 cells = np.bincount(text * CELLS + (h >> np.uint64(40)).astype(np.int64) % CELLS, minlength=n_texts * CELLS)
+                fine = [_fine(h[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
                 weight = np.zeros(len(h), np.int64)
                 if len(known):
                     place = np.minimum(np.searchsorted(known, h), len(known) - 1)
@@ -121,8 +132,9 @@ def _signatures(size: int, percent: int, common):
                      pa.array((total[edges[1:]] - total[edges[:-1]]).view(np.int64)),
                      pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), n_texts, [None, pa.py_buffer(
                          np.minimum(cells, 255).astype(np.uint8).tobytes())]).cast(pa.binary()),
+                     pa.array(fine, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(rare_edges, pa.int32()), pa.array(h[order][rare].view(np.int64)))],
-                    ["id", "n", "digest", "cells", "rare"])
+                    ["id", "n", "digest", "cells", "fine", "rare"])
 
     return run
 
@@ -188,6 +200,16 @@ def _histograms(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
 
 
+def _can_link_fine(percent: int, na: int, nb: int, fine_a: bytes | None, fine_b: bytes | None) -> bool:
+    """:func:`_can_link` by the finer histograms, where both sets have one."""
+    if fine_a is None or fine_b is None:
+        return True
+    width = min(len(fine_a), len(fine_b))
+    a, b = (np.minimum(np.frombuffer(x, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int64), 255) for x in (fine_a, fine_b))
+    most = (na + nb - int(np.abs(a - b).sum())) // 2
+    return 100 * most >= percent * (na + nb - most)
+
+
 def _possible(percent: int):
     """Keep pairs whose histograms allow the required overlap."""
 
@@ -195,7 +217,10 @@ def _possible(percent: int):
         for batch in batches:
             if batch.num_rows:
                 na, nb = (batch.column(k).to_numpy() for k in (2, 3))
-                yield batch.select([0, 1]).filter(pa.array(_can_link(percent, na, nb, *(_histograms(batch.column(k)) for k in (4, 5)))))
+                keep = _can_link(percent, na, nb, *(_histograms(batch.column(k)) for k in (4, 5)))
+                for i in np.flatnonzero(keep).tolist():
+                    keep[i] = _can_link_fine(percent, int(na[i]), int(nb[i]), batch.column(6)[i].as_py(), batch.column(7)[i].as_py())
+                yield batch.select([0, 1]).filter(pa.array(keep))
 
     return run
 
@@ -272,8 +297,13 @@ def _confirm(size: int, percent: int):
 
 
 def _possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("cells").alias(f"cells{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "na", "nb", "cellsa", "cellsb")
+    """The pairs whose histograms allow the required overlap.
+
+    Pairs are stored first, so that Spark knows their size and need not shuffle the sets for few of them.
+    """
+    side = lambda x: sets.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}{x}") for c in ("n", "cells", "fine")))
+    return (stored(pairs, "pairs").join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "na", "nb", "cellsa", "cellsb", "finea", "fineb")
             .mapInArrow(_possible(percent), "a long, b long"))
 
 
@@ -283,7 +313,8 @@ def _links(possible: DataFrame, source: DataFrame, size: int, percent: int) -> D
     blocks = possible.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("blocks"))
     partners = possible.join(blocks, "a").select("a", F.col("b").alias("id"), F.pmod(F.xxhash64("b"), "blocks").alias("block"))
     searched = blocks.select("a", F.col("a").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    return (partners.union(searched).join(source, "id").select("a", "block", "id", "text")
+    wanted = stored(partners.union(searched), "searches")  # its size is known now: few searches don't shuffle all texts
+    return (wanted.join(source, "id").select("a", "block", "id", "text")
             .groupBy("a", "block").applyInArrow(_confirm(size, percent), "a long, b long"))
 
 
@@ -308,7 +339,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = counts["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     common = spark.sparkContext.broadcast((known[order], counts["n"].to_numpy(np.int64)[order]))
-    sets = stored(source.mapInArrow(_signatures(size, percent, common), "id long, n long, digest long, cells binary, rare array<long>"), "shingle_sets")
+    sets = stored(source.mapInArrow(_signatures(size, percent, common), "id long, n long, digest long, cells binary, fine binary, rare array<long>"), "shingle_sets")
 
     named = sets.filter("id is not null and n > 0")
     lists = stored(named.select("id", "n", "digest", "rare").mapInArrow(_scatter(buckets(spark)), "bucket int, entries binary")
@@ -332,7 +363,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     across = (member.join(mixed, "list").join(named.select("id", "cells"), "id")
               .select(F.pmod(F.xxhash64("list"), F.lit(buckets(spark))).alias("bucket"), "list", "id", "n", "root", "cells")
               .groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
-    group = components(links.union(_links(across, source, size, percent)))
+    group = components(links.union(_links(_possible_pairs(across, named, percent), source, size, percent)))
 
     classes = named.groupBy("digest").agg(F.min("id").alias("first"))
     roots = classes.join(group, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("root"))

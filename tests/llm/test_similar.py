@@ -73,6 +73,17 @@ def test_search_equals_counting():
         assert similar.t_occurrence(query, sets, 70) == want
 
 
+def test_fine_histograms_part_long_sets_and_keep_links():
+    rng = np.random.default_rng(5)
+    for n in (1100, 2040, 2060, 9000):
+        h = rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64)
+        one, cut, other = h[:n], h[:-(-85 * n // 100)], h[n:2 * n]
+        fine = [similar._fine(x) for x in (one, cut, other)]
+        assert similar._can_link_fine(85, n, len(cut), fine[0], fine[1])  # 85 percent in common
+        assert not similar._can_link_fine(85, n, n, fine[0], fine[2])
+    assert similar._fine(h[:1024]) is None and similar._can_link_fine(85, n, 1024, fine[0], None)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, 300), (300, 7), (1, 1)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
