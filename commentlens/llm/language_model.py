@@ -1,10 +1,15 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 The target model is trained on chosen documents, the background model on all. Both
-are interpolated bigram models over one vocabulary: every word belongs to one of
-``WORDS`` hash classes and every pair to one of ``PAIRS``, so the models have a fixed
-size however large the corpus is. A document's score is the mean difference of its
-words' losses; the lower, the more it reads like the target.
+are interpolated bigram models over one vocabulary, the words of the background, and
+count every word, every context and every pair of words by itself. A document's score
+is the mean difference of its words' losses; the lower, the more it reads like the target.
+
+Tasks gather texts into blocks and send each item of a block (a word, a context or a
+pair) once to the bucket of its hash, with its counts. The bucket sums them over all
+blocks and sends the sums back, so a common word is no more work than a rare one.
+Items are told apart by 63 bits: among 100 million, two share a hash with a chance
+of one in two thousand.
 """
 
 from __future__ import annotations
@@ -13,130 +18,159 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.llm import hashing, packing
+from commentlens.llm.storage import buckets, stored
 from commentlens.sources import tables
 
-WORDS, PAIRS = 1 << 16, 1 << 20
 #: How many observations the less specific distribution counts for.
 PAIR_PRIOR, WORD_PRIOR = 20.0, 1.0
-#: Counts are summed in so many parts.
-PARTS = 64
-GATHER = 20_000_000
-
-
-def _ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word class, pair class, text index) of every word; a text's first word follows a fixed start."""
-    starts, ends, of = hashing.words(data, offsets, hashing.NON_SPACE)
-    word = hashing.Bytes(data, lower=True).span_hash(starts, ends)
-    n = np.diff(of)
-    before = np.concatenate([np.zeros(1, np.uint64), word[:-1]]) if len(word) else word
-    before[of[:-1][n > 0]] = 0
-    pair = hashing.mix(before * np.uint64(3) + word) % np.uint64(PAIRS)
-    return (word % np.uint64(WORDS)).astype(np.int64), pair.astype(np.int64), np.repeat(np.arange(len(n)), n)
-
-
-def _before(word: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The class of the word before; class 0 stands in at the start of a text."""
-    out = np.append(0, word[:-1]) if len(word) else word
-    out[np.flatnonzero(np.diff(text, prepend=-1))] = 0
-    return out
-
-
-def _layout(word, pair, text):
-    """One index space for all counts of a model: words, words as contexts, pairs."""
-    return np.concatenate([word, WORDS + _before(word, text), 2 * WORDS + pair])
-
-
-SPACE = 2 * WORDS + PAIRS
-#: Where the parts of both models' counts begin.
-EDGES = np.linspace(0, 2 * SPACE, PARTS + 1).astype(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flush(counts: np.ndarray) -> pa.RecordBatch:
-        at = np.flatnonzero(counts)
-        edges = np.searchsorted(at, EDGES)
-        rows = [(k, packing.pack([], [at[a:b], counts[at[a:b]]])) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "counts"])
-
-    counts, n = np.zeros(2 * SPACE, np.int64), 0
-    for batch in batches:
-        chosen = batch.column(1).to_numpy(zero_copy_only=False)
-        for first, end, data, offsets in hashing.text_chunks(batch.column(0)):
-            word, pair, text = _ids(data, offsets)
-            for side, use in enumerate((np.ones(end - first, bool), chosen[first:end].astype(bool))):
-                own = use[text]
-                if own.any():
-                    counts[side * SPACE:(side + 1) * SPACE] += np.bincount(_layout(word[own], pair[own], text[own]), minlength=SPACE)
-            n += len(word)
-        if n >= GATHER:
-            yield flush(counts)
-            counts, n = np.zeros(2 * SPACE, np.int64), 0
-    if n:
-        yield flush(counts)
+#: Words in a block; a longer text is a block of its own.
+GATHER = 1_500_000
+#: The last bit of an item's hash tells words from contexts and pairs.
+WORD = np.uint64(1)
 
 
-def _sum(table: pa.Table) -> pa.Table:
-    at, n = packing.unpack_all(table.column("counts").to_pylist(), [], [np.int64] * 2)
-    part = table.column("part")[0].as_py()
-    counts = np.bincount(at - EDGES[part], n, minlength=EDGES[part + 1] - EDGES[part]).astype(np.float32)
-    return pa.table({"part": pa.array([part], pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
+def _items(words: np.ndarray, used: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted items of a block, and where each running word finds itself, its context and its pair.
+
+    ``words`` are the hashes of distinct words, ``used`` says which of them follow each
+    other, ``lengths`` how many belong to each text. The start of a text is a context too.
+    """
+    before = np.append(0, used[:-1] + 1)[:len(used)]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+    contexts = np.append(np.uint64(0), words)
+    pairs, pair = np.unique(hashing.mix(contexts[before] * np.uint64(3) + words[used]), return_inverse=True)
+    items = np.concatenate([words | WORD, hashing.mix(contexts + np.uint64(1)) & ~WORD, pairs & ~WORD])
+    order = np.argsort(items)
+    place = np.empty(len(items), np.int32)
+    place[order] = np.arange(len(items), dtype=np.int32)
+    return items[order], [place[used], place[len(words) + before], place[len(words) + len(contexts) + pair]]
 
 
-def fit(docs: DataFrame, text_col: str, is_target) -> np.ndarray:
-    """Counts of the background (row 0) and the target model (row 1); their size is fixed."""
-    rows = (docs.select(F.col(text_col).alias("text"), F.coalesce(is_target, F.lit(False)).alias("chosen"))
-            .mapInArrow(_count, "part int, counts binary").groupBy("part").applyInArrow(_sum, "part int, counts binary").collect())
-    counts = np.zeros(2 * SPACE, np.float32)
-    for part, values in rows:
-        counts[EDGES[part]:EDGES[part + 1]] = np.frombuffer(values, np.float32)
-    return counts.reshape(2, SPACE)
+def _pack_counts(*counts: np.ndarray) -> bytes:
+    return packing.pack([], [np.cumsum(n, dtype=np.int64) for n in counts])
 
 
-def _losses(counts: np.ndarray, word, pair, before) -> np.ndarray:
-    words, contexts, pairs = np.split(counts, [WORDS, 2 * WORDS])
-    alone = (words[word] + WORD_PRIOR) / (words.sum(dtype=np.float64) + WORD_PRIOR * WORDS)
-    return -np.log((pairs[pair] + PAIR_PRIOR * alone) / (contexts[before] + PAIR_PRIOR))
+def _unpack_counts(value: bytes, n: int) -> list[np.ndarray]:
+    return [np.diff(total, prepend=0) for total in packing.unpack(value, [], [np.int64] * n)]
 
 
-def _score(model):
+def _deal(n_buckets: int, learn: bool, score: bool):
+    """Rows of items for every bucket and, if texts are to be scored, one row with the texts of each block."""
+    edges = np.array([(k << 64) // n_buckets for k in range(n_buckets)], np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        background, target = model.value
+        def block(number: int) -> Iterator[pa.RecordBatch]:
+            words, used = np.unique(np.concatenate([g[0] for g in gathered]), return_inverse=True)
+            lengths, chosen = (np.concatenate([g[k] for g in gathered]) for k in (1, 2))
+            items, places = _items(words, used, lengths)
+            of_target = np.repeat(chosen, lengths)
+            counts = [sum(np.bincount(p[own], minlength=len(items)) for p in places) if learn else np.zeros(len(items), np.int64)
+                      for own in (slice(None), of_target)]
+            cut = np.append(np.searchsorted(items, edges), len(items))
+            ids = pa.chunked_array([g[3] for g in gathered]).combine_chunks()
+            name = (TaskContext.get().partitionId() << 32) + number if score else None
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(ids.type)]
+            names = ["bucket", "block", "hashes", "counts", "lengths", "ids"]
+            for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
+                row = [k, name, items[a:b].tobytes(), _pack_counts(*(n[a:b] for n in counts)), None, None]
+                yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
+            if score:
+                row = [-1 - name, name, words.tobytes(), _pack_counts(used), _pack_counts(lengths)]
+                yield pa.RecordBatch.from_arrays([*(pa.array([x], kind) for x, kind in zip(row, kinds)),
+                                                  pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], names)
+
+        gathered, n, number = [], 0, 0
         for batch in batches:
+            chosen = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for first, end, data, offsets in hashing.text_chunks(batch.column(1)):
-                word, pair, text = _ids(data, offsets)
-                before = _before(word, text)
-                n = np.bincount(text, minlength=end - first)
-                means = [np.bincount(text, _losses(side, word, pair, before), minlength=end - first) / np.maximum(n, 1) for side in (target, background)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(n, pa.int64()),
-                     *(pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1]))],
-                    ["id", "n_words", "target_loss", "background_loss", "difference"])
+                starts, ends, of = hashing.words(data, offsets, hashing.NON_SPACE)
+                gathered.append((hashing.Bytes(data, lower=True).span_hash(starts, ends), np.diff(of), chosen[first:end],
+                                 batch.column(0).take(pa.array(np.arange(first, end)))))
+                n += len(starts)
+                if n >= GATHER:
+                    yield from block(number)
+                    gathered, n, number = [], 0, number + 1
+        if gathered:
+            yield from block(number)
 
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, is_target, id_col: str = "doc_id", text_col: str = "text",
+def _sum(table: pa.Table) -> pa.Table:
+    """The counts of one bucket's items over all blocks, for each block that asked, and what they add to the totals.
+
+    Texts have negative buckets and pass unchanged.
+    """
+    if table.column("bucket")[0].as_py() < 0:
+        return table.append_column("totals", pa.nulls(len(table), pa.list_(pa.int64())))
+    hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+    items, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    sent = [np.concatenate(side) for side in zip(*(_unpack_counts(c, 2) for c in table.column("counts").to_pylist()))]
+    counts = [np.bincount(at, n, minlength=len(items)).astype(np.int64) for n in sent]
+    words = (items & WORD) == WORD
+    totals = [int((words & (counts[0] > 0)).sum()), *(int(n[words].sum()) for n in counts)]
+    ends = np.cumsum([len(h) for h in hashes])
+    rows = [(table.column("bucket")[0].as_py(), name, _pack_counts(*(n[at[end - len(h):end]] for n in counts)), totals)
+            for name, h, end in zip(table.column("block").to_pylist(), hashes, ends) if name is not None]
+    bucket, block, packed, totals = list(zip(*rows)) or [[]] * 4
+    none = {name: pa.nulls(len(rows), table.schema.field(name).type) for name in ("hashes", "lengths", "ids")}
+    return pa.table({"bucket": pa.array(bucket, pa.int64()), "block": pa.array(block, pa.int64()), "hashes": none["hashes"], "counts": pa.array(packed, pa.binary()),
+                     "lengths": none["lengths"], "ids": none["ids"], "totals": pa.array(totals, pa.list_(pa.int64()))})
+
+
+def _score(table: pa.Table) -> pa.Table:
+    """The losses of one block's texts."""
+    rows = sorted(table.select(["bucket", "hashes", "counts", "lengths", "totals"]).to_pylist(), key=lambda r: r["bucket"])
+    texts, answers = rows[0], rows[1:]
+    (used,), (lengths,) = _unpack_counts(texts["counts"], 1), _unpack_counts(texts["lengths"], 1)
+    word, context, pair = _items(np.frombuffer(texts["hashes"], np.uint64), used, lengths)[1]
+    counts = [np.concatenate(side) for side in zip(*(_unpack_counts(r["counts"], 2) for r in answers))]
+    vocabulary, *sizes = np.sum([r["totals"] for r in answers], axis=0)
+    text, means = np.repeat(np.arange(len(lengths)), lengths), []
+    for n, size in zip(counts, sizes):
+        alone = (n[word] + WORD_PRIOR) / (size + WORD_PRIOR * (vocabulary + 1))  # one more for all unknown words
+        loss = -np.log((n[pair] + PAIR_PRIOR * alone) / (n[context] + PAIR_PRIOR))
+        means.append(np.bincount(text, loss, minlength=len(lengths)) / np.maximum(lengths, 1))
+    background, target = means
+    ids = table.column("ids").combine_chunks().flatten()
+    return pa.table([ids, pa.array(lengths, pa.int64()), *(pa.array(x, pa.float64(), mask=lengths == 0) for x in (target, background, target - background))],
+                    ["id", "n_words", "target_loss", "background_loss", "difference"])
+
+
+def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text",
                              training: DataFrame | None = None) -> DataFrame:
     """Score every row of ``docs``; ``is_target`` is the column that marks the target's texts in ``training``.
 
     ``training`` is ``docs`` itself unless given. Returns ``id_col``, n_words,
     target_loss, background_loss (mean loss per word, in nats) and difference, one row
     per input row. Texts without words, null ones included, have null losses. Without
-    any target text, the target model is uniform. Other columns are ignored.
+    any target text, the target model is uniform. Other columns are ignored. A repeated
+    task must find its rows of ``docs`` in the same order, as it does in files.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs if training is None else training, text_col, is_target))
-    kind = docs.select(id_col).dtypes[0][1]
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_score(model), f"id {kind}, n_words long, target_loss double, background_loss double, difference double")
+    kind, n_buckets = docs.select(id_col).dtypes[0][1], buckets(docs.sparkSession, 2)
+    sent_row = f"bucket long, block long, hashes binary, counts binary, lengths binary, ids array<{kind}>"
+
+    def dealt(source: DataFrame, ids: Column, chosen: Column, learn: bool, score: bool) -> DataFrame:
+        return (source.select(ids.alias("id"), F.col(text_col).alias("text"), F.coalesce(chosen, F.lit(False)).alias("chosen"))
+                .mapInArrow(_deal(n_buckets, learn, score), sent_row))
+
+    if training is None:
+        sent = dealt(docs, F.col(id_col), is_target, True, True)
+    else:
+        sent = dealt(docs, F.col(id_col), F.lit(False), False, True).union(dealt(training, F.lit(None).cast(kind), is_target, True, False))
+    return (sent.groupBy("bucket").applyInArrow(_sum, f"{sent_row}, totals array<long>")
+            .groupBy("block").applyInArrow(_score, f"id {kind}, n_words long, target_loss double, background_loss double, difference double")
             .withColumnRenamed("id", id_col))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like the documents labelled as good."""
-    docs = tables.read_table(spark, data_dir, "documents")
-    good = tables.read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    return cross_entropy_difference(docs, F.col("good"), training=docs.select("doc_id", "text").join(good, "doc_id", "left"))
+    docs = tables.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Stored, so that its real size decides how it is joined: texts are moved only if it is large.
+    good = stored(tables.read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct(), "good_documents")
+    return cross_entropy_difference(docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left"), F.col("good"))

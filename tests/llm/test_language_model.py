@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from commentlens.llm import language_model
@@ -21,6 +24,28 @@ def test_tells_held_out_texts_apart(spark):
     assert got[900]["difference"] is None and got[901]["n_words"] == 0 and got[5]["n_words"] == 60
 
 
+def test_every_word_and_pair_has_its_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GATHER", 30_000)
+    texts = [" ".join(f"w{(i * 977 + k * k) % 150_000}" for k in range(400)) + " the end" for i in range(600)]
+    rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts)]
+    got = {r["doc_id"]: r for r in language_model.cross_entropy_difference(
+        spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3), F.col("good")).collect()}
+    assert len(got) == len(rows)
+    vocabulary = len({w for text in texts for w in text.split()})
+    for column, chosen in (("background_loss", texts), ("target_loss", texts[::3])):
+        words, contexts, pairs = Counter(), Counter(), Counter()
+        for text in chosen:
+            run = ["", *text.split()]
+            words.update(run[1:])
+            contexts.update(run[:-1])
+            pairs.update(zip(run, run[1:]))
+        for i in (0, 1, 299):
+            run = ["", *texts[i].split()]
+            alone = {w: (words[w] + 1) / (words.total() + vocabulary + 1) for w in run}
+            want = [-math.log((pairs[a, b] + 20 * alone[b]) / (contexts[a] + 20)) for a, b in zip(run, run[1:])]
+            assert got[i][column] == pytest.approx(sum(want) / len(want), abs=1e-9)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.cross_entropy_difference(df, F.lit(True)).count() == 0
