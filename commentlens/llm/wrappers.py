@@ -8,16 +8,18 @@ align the pages that they hold, and the few wrappers of a host are aligned again
 
 A slot knows how much text the pages had there. The element that holds most of it,
 outside menus, adverts and the like, is the host's main element, and its text is
-taken from every page.
+taken from every page, without the groups whose text is the same across the host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as html_text
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ from commentlens.sources import tables
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
                    r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
@@ -40,6 +42,8 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "social sponsor sponsored subscribe toolbar widget".split())
 #: A child element is the main one if it holds so much of its parent's text.
 MAIN_SHARE = 0.6
+#: A group's text belongs to the host if so many pages have it, and at least this share of all.
+FIXED_PAGES, FIXED_SHARE = 3, 0.5
 #: Hosts whose wrappers a task keeps before it passes them on.
 HOSTS = 5000
 
@@ -49,7 +53,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     for m in TOKEN.finditer(page):
         if m[3]:
             tag = m[3].lower()
-            named = "." + ".".join(sorted(" ".join(a or b or c for a, b, c in NAMED.findall(m[4])).lower().split())) if not m[2] and "=" in m[4] else "."
+            named = "." + ".".join(sorted(" ".join(a or b or c for _, a, b, c in NAMED.findall(m[4])).lower().split())) if not m[2] and "=" in m[4] else "."
             yield ("close" if m[2] else "open"), tag, named.rstrip(".")
         elif m[0][0] != "<" or m[0] == "<":
             yield "text", "", m[0]
@@ -94,28 +98,37 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     yield from block()
 
 
-# A wrapper is a list of [path, text or None for a slot, characters, repeated, optional].
+# A wrapper is a list of [path, text or None for a slot, characters, repeated, number of pages without it].
+
+def brief(text: str) -> str:
+    """The text itself, or a digest in place of a long one."""
+    return text if len(text) < 80 else hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
+def tags(path: str) -> str:
+    """The path without ids and classes."""
+    return "/".join(x.split(".")[0] for x in path.split("/"))
+
+
+def groups(found: list[tuple[tuple[str, ...], bool, str]]) -> Iterator[tuple[str, list[str]]]:
+    """(path, texts) of neighbouring blocks of one element."""
+    for path, run in groupby(found, key=lambda x: x[0]):
+        yield "/".join(path), [text for _, _, text in run]
+
 
 def stream(page: str) -> list:
-    """The page as a wrapper: neighbouring texts of one element are a repeated slot."""
-    out: list = []
-    for path, aside, text in blocks(page):
-        if not aside:
-            name = "/".join(path)
-            if out and out[-1][0] == name:
-                out[-1] = [name, None, out[-1][2] + len(text), True, False]
-            else:
-                out.append([name, text if len(text) < 80 else None, len(text), False, False])
-    return out
+    """The page as a wrapper: neighbouring texts of one element are a repeated group."""
+    return [[path, brief("\n".join(texts)), sum(map(len, texts)), len(texts) > 1, 0]
+            for path, texts in groups([x for x in blocks(page) if not x[1]])]
 
 
-def align(a: list, b: list) -> list:
-    """The wrapper of all pages that either wrapper describes."""
+def align(a: list, b: list, pages: tuple[int, int] = (1, 1)) -> list:
+    """The wrapper of all pages that either wrapper describes; ``pages`` says how many each does."""
     out: list = []
 
     def add(item: list) -> None:
         if out and out[-1][0] == item[0]:  # goes on with the group before: repeated
-            out[-1] = [item[0], None, out[-1][2] + item[2], True, out[-1][4] and item[4]]
+            out[-1] = [item[0], None, out[-1][2] + item[2], True, min(out[-1][4], item[4])]
         else:
             out.append(item)
 
@@ -126,14 +139,24 @@ def align(a: list, b: list) -> list:
         steps = SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
     for step, i, j, k, m in steps:
         if step == "equal":
-            for x, y in zip(a[i:j], b[k:m]):
-                add([x[0], x[1] if x[1] == y[1] else None, x[2] + y[2], x[3] or y[3], x[4] or y[4]])
+            for name, x, y in zip(left[i:j], a[i:j], b[k:m]):
+                add([name, x[1] if x[1] == y[1] else None, x[2] + y[2], x[3] or y[3], x[4] + y[4]])
         else:
-            for x in [*a[i:j], *b[k:m]]:
-                add([*x[:4], True])
+            for name, x in zip(left[i:j], a[i:j]):
+                add([name, *x[1:4], x[4] + pages[1]])
+            for name, y in zip(right[k:m], b[k:m]):
+                add([name, *y[1:4], y[4] + pages[0]])
     return out
 
 
+def split_fixed(wrapper: list, pages: int) -> tuple[list, list]:
+    """The groups that differ between the host's pages, and those that say the same; all count as different if none does."""
+    fixed = [x for x in wrapper if x[1] is not None and pages - x[4] >= max(FIXED_PAGES, FIXED_SHARE * pages)]
+    if all(x[1] is not None for x in wrapper):
+        fixed = []
+    return [x for x in wrapper if x not in fixed], fixed
+
+
 def main_element(wrapper: list) -> str:
     """The path of the element with most of the text; an article or main element wins."""
     sizes: dict[tuple[str, ...], int] = {}
@@ -152,12 +175,24 @@ def main_element(wrapper: list) -> str:
     return "/".join(at)
 
 
-def main_text(page: str | None, main: str | None) -> str:
-    """The text of a page's main element, or of the whole page if it hasn't got that element."""
-    found = [(path, text) for path, aside, text in blocks(page or "") if not aside]
+def main_text(page: str | None, main: str | None, fixed: Collection[str] = ()) -> str:
+    """The text of a page's main element, or of the whole page if it hasn't got that element.
+
+    If the page names the element differently, it is the one with most text among those
+    in the same place. ``fixed`` texts are left out unless the page has no others.
+    """
+    found = [x for x in blocks(page or "") if not x[1]]
     at = tuple((main or "").split("/")) if main else ()
-    inside = [text for path, text in found if path[:len(at)] == at]
-    return "\n".join(inside or [text for _, text in found])
+    inside = [x for x in found if x[0][:len(at)] == at]
+    if not inside:
+        sizes: dict[tuple[str, ...], int] = {}
+        for path, _, text in found:
+            if tags("/".join(path[:len(at)])) == tags(main):
+                sizes[path[:len(at)]] = sizes.get(path[:len(at)], 0) + len(text)
+        own = max(sizes, key=sizes.get, default=())
+        inside = [x for x in found if x[0][:len(own)] == own]
+    kept = [text for path, texts in groups(inside) if f"{tags(path)}\n{brief(chr(10).join(texts))}" not in fixed for text in texts] if fixed else []
+    return "\n".join(kept or [text for _, _, text in inside])
 
 
 def host(url: Column) -> Column:
@@ -166,13 +201,15 @@ def host(url: Column) -> Column:
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(known: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(known, pa.string()), pa.array(map(json.dumps, known.values()), pa.string())], ["host", "wrapper"])
+        return pa.RecordBatch.from_arrays([pa.array(known, pa.string()), pa.array([json.dumps(w) for w, _ in known.values()], pa.string()),
+                                           pa.array([n for _, n in known.values()], pa.int64())], ["host", "wrapper", "pages"])
 
-    known: dict[str, list] = {}
+    known: dict[str, tuple[list, int]] = {}
     for batch in batches:
         for name, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = stream(page.as_py() or "")
-            known[name] = align(known[name], own) if name in known else own
+            if own := stream(page.as_py() or ""):
+                wrapper, n = known.get(name, ([], 0))
+                known[name] = (align(wrapper, own, (n, 1)) if n else own), n + 1
             if len(known) >= HOSTS:
                 yield rows(known)
                 known = {}
@@ -181,21 +218,23 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _join_wrappers(table: pa.Table) -> pa.Table:
-    wrapper: list = []
-    for text in table.column("wrapper").to_pylist():
-        wrapper = align(wrapper, json.loads(text)) if wrapper else json.loads(text)
-    return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)], "main": [main_element(wrapper)]})
+    wrapper, pages = [], 0
+    for text, n in zip(table.column("wrapper").to_pylist(), table.column("pages").to_pylist()):
+        wrapper, pages = (align(wrapper, json.loads(text), (pages, n)) if pages else json.loads(text)), pages + n
+    own, fixed = split_fixed(wrapper, pages)
+    return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)], "main": [main_element(own)],
+                     "fixed": pa.array([sorted({f"{tags(path)}\n{text}" for path, text, *_ in fixed})], pa.list_(pa.string()))})
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, wrapper, main): each host's wrapper as JSON, and the path of its main element."""
-    return (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(_infer, "host string, wrapper string")
-            .groupBy("host").applyInArrow(_join_wrappers, "host string, wrapper string, main string"))
+    """(host, wrapper, main, fixed): each host's wrapper as JSON, its main element's path, and place and text of what its pages repeat."""
+    return (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(_infer, "host string, wrapper string, pages long")
+            .groupBy("host").applyInArrow(_join_wrappers, "host string, wrapper string, main string, fixed array<string>"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = [main_text(page.as_py(), main.as_py()) for page, main in zip(batch.column(2), batch.column(3))]
+        text = [main_text(page.as_py(), main.as_py(), fixed.as_py() or ()) for page, main, fixed in zip(*(batch.column(k) for k in (2, 3, 4)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(text, pa.string())], ["id", "url", "text"])
 
 
@@ -203,14 +242,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """(``id_col``, ``url_col``, text) of every page; blocks of text are lines.
 
     References are decoded and white space in a block becomes one space. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. A null or empty page has an empty text; pages without host
+    headers, footers, sidebars, notices, adverts, forms, scripts, styles, reader
+    comments and elements that say the same across a host are left out. A null or empty page has an empty text; pages without host
     form one group. Markup that is cut off or not closed is read as far as it goes.
     Other columns are ignored.
     """
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))
-    wrappers = infer_wrappers(pages, url_col, html_col).select("host", "main")
-    return (source.join(wrappers, "host", "left").select("id", "url", "html", "main")
+    wrappers = infer_wrappers(pages, url_col, html_col).select("host", "main", "fixed")
+    return (source.join(wrappers, "host", "left").select("id", "url", "html", "main", "fixed")
             .mapInArrow(_extract, f"id {source.dtypes[0][1]}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col}))
 
 

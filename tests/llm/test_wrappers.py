@@ -33,6 +33,15 @@ def test_alignment_finds_slots_repeats_and_options():
     assert got == [("body", None, False, False), ("a", "Same", False, False), ("b", None, True, False), ("c", "new", False, True)]
 
 
+def test_leaves_out_what_a_host_repeats(spark):
+    long = "Read all our stories in the app, on every device that you own, wherever you go and whenever you like."
+    html = "<body><div class='k1'>Story %d<p>Told once</div><div class='k2'>Get the app<p>" + long + "</div><div class='k1'>End %d</div></body>"
+    rows = [(i, "http://a.example.com", html % (i, i)) for i in range(8)] + [(20 + i, "http://copies.example.com", "<body><article>One story</article>") for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert all(got[i] == f"Story {i}\nTold once\nEnd {i}" for i in range(8))
+    assert all(got[20 + i] == "One story" for i in range(4))
+
+
 def test_long_broken_markup_takes_linear_time():
     for text in ("<" * 100_000, "<div " * 50_000, "<!-- " * 20_000, "<b>" * 100_000, "&" * 100_000, "<div>x" * 1_000):
         wrappers.main_text(text, None)
