@@ -9,6 +9,8 @@ align the pages that they hold, and the few wrappers of a host are aligned again
 A slot knows how much text the pages had there. The element that holds most of it,
 outside menus, adverts and the like, is the host's main element, and its text is
 taken from every page, without the groups whose text is the same across the host.
+Numbers in ids and long ones in classes don't count, and pages of a host may name their article
+or main element differently: its path keeps the names that they share.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from commentlens.sources import tables
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
                    r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S | re.I)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: What numbers a page in classes, whose short numbers tell elements apart, and in ids.
+NUMBER = re.compile(r"[0-9]{3,}"), re.compile(r"[0-9]+")
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
@@ -53,7 +57,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     for m in TOKEN.finditer(page):
         if m[3]:
             tag = m[3].lower()
-            named = "." + ".".join(sorted(" ".join(a or b or c for _, a, b, c in NAMED.findall(m[4])).lower().split())) if not m[2] and "=" in m[4] else "."
+            named = "." + ".".join(sorted(" ".join(NUMBER[k.lower() == "id"].sub("0", a or b or c) for k, a, b, c in NAMED.findall(m[4])).lower().split())) if not m[2] and "=" in m[4] else "."
             yield ("close" if m[2] else "open"), tag, named.rstrip(".")
         elif m[0][0] != "<" or m[0] == "<":
             yield "text", "", m[0]
@@ -122,6 +126,17 @@ def stream(page: str) -> list:
             for path, texts in groups([x for x in blocks(page) if not x[1]])]
 
 
+def _shared_names(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
+    """Both lists of paths, where article and main elements keep only the names that occur in both."""
+    named = [{x for path in side for x in path.split("/") if x.startswith(("article.", "main."))} for side in (a, b)]
+    if named[0] == named[1]:
+        return a, b
+    known = [{(x.split(".")[0], name) for x in side for name in x.split(".")[1:]} for side in named]
+    both = known[0] & known[1]
+    short = {x: ".".join([x.split(".")[0], *(name for name in x.split(".")[1:] if (x.split(".")[0], name) in both)]) for x in named[0] | named[1]}
+    return tuple(["/".join(short.get(x, x) for x in path.split("/")) for path in side] for side in (a, b))
+
+
 def align(a: list, b: list, pages: tuple[int, int] = (1, 1)) -> list:
     """The wrapper of all pages that either wrapper describes; ``pages`` says how many each does."""
     out: list = []
@@ -136,6 +151,8 @@ def align(a: list, b: list, pages: tuple[int, int] = (1, 1)) -> list:
     if left == right:
         steps = [("equal", 0, len(a), 0, len(b))]
     else:
+        if a and b:
+            left, right = _shared_names(left, right)
         steps = SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
     for step, i, j, k, m in steps:
         if step == "equal":

@@ -42,6 +42,18 @@ def test_leaves_out_what_a_host_repeats(spark):
     assert all(got[20 + i] == "One story" for i in range(4))
 
 
+def test_pages_that_name_their_article_differently(spark):
+    html = "<body><div class='x'>Top %d</div><article id='%s' class='post'><h1>Title %d</h1><p>Its own text</p><div class='k'>Get the app</div></article></body>"
+    rows = [(i, "http://a.example.com", html % (i, f"post-{i}", i)) for i in range(9)]
+    rows += [(20 + i, "http://b.example.com", html % (i, f"story-{chr(97 + i)}", i)) for i in range(9)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert all(got[k + i] == f"Title {i}\nIts own text" for k in (0, 20) for i in range(9))
+    wrapper = []
+    for _, _, page in rows[9:]:
+        wrapper = wrappers.align(wrapper, wrappers.stream(page)) if wrapper else wrappers.stream(page)
+    assert [x[0] for x in wrapper] == ["body/div.x", "body/article.post", "body/article.post/div.k"]
+
+
 def test_long_broken_markup_takes_linear_time():
     for text in ("<" * 100_000, "<div " * 50_000, "<!-- " * 20_000, "<b>" * 100_000, "&" * 100_000, "<div>x" * 1_000):
         wrappers.main_text(text, None)
