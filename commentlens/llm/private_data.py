@@ -7,7 +7,9 @@ telling words before the string, at the characters around it and at its variety
 on every candidate or abstain. Expectation-maximisation estimates from the votes alone
 how reliable each labeler is, and how likely each candidate is private. A logistic
 classifier trained on these likelihoods then decides from the string and its
-surroundings, also where the labelers abstain.
+surroundings, also where the labelers abstain. Social security numbers, account
+numbers in groups and short strings after a telling word are candidates of their own
+forms; each form has its own reliabilities and classifier.
 
 The votes and features have few values, so the model is fitted on counts of their
 combinations over all texts, and never on the texts themselves.
@@ -16,8 +18,10 @@ combinations over all texts, and never on the texts themselves.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,9 +41,18 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LONG = re.compile(r"[A-Za-z0-9_+/=-]{12,}+")
+SSN = re.compile(r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?!\w)")
+#: What follows a telling word, perhaps after "number" or "is" and a sign.
+TOLD = re.compile(rf"({'|'.join(TELLING)})(?:[ _-](?:no|nr|number|nummer|code|is|was|ist)\b\.?){{0,2}}[\"'`]?(?: ?[=:#] ?| )[\"'`]?([^\s\"'`<>,;()]{{4,40}})", re.I)
+PASSWORDS = frozenset(("password", "passwort", "passwd", "pwd"))
+#: Forms of candidates.
+UNBROKEN, NUMBERED, SHORT = range(3)
 VOTERS = 4
 
 Span = tuple[int, str, int]  # start, kind, end
+#: Start, end, votes and features, the form last. A vote is 1, -1 or 0 (abstains).
+Candidate = tuple[int, int, tuple[int, ...], tuple[int, ...]]
 
 
 def luhn(digits: str) -> bool:
@@ -84,8 +97,57 @@ def base_spans(text: str) -> list[Span]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def candidates(text: str, base: list[Span]) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
-    """(start, end, votes, features) of further strings that might be private. A vote is 1, -1 or 0 (abstains)."""
+def candidates(text: str, base: list[Span]) -> Iterator[Candidate]:
+    """Further strings that might be private."""
+    taken = [(a, b) for a, _, b in base]
+    for form in (unbroken(text, base), numbered(text), after_telling_words(text)):
+        found = list(form)
+        if found and taken:
+            taken.sort()
+            starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+            # A number in groups may hold what looks like a card number.
+            before = [bisect_right(starts, x[0]) if x[3][-1] == NUMBERED else bisect_left(starts, x[1]) for x in found]
+            found = [x for x, k in zip(found, before) if x[3][-1] == UNBROKEN or not k or reach[k - 1] <= x[0]]
+        taken += (x[:2] for x in found)
+        yield from found
+
+
+def valid_iban(s: str) -> bool:
+    """The check sum of international account numbers."""
+    return 15 <= len(s) <= 34 and int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97 == 1
+
+
+def numbered(text: str) -> Iterator[Candidate]:
+    """Social security numbers, and account numbers written in groups that pass their check."""
+    for m in SSN.finditer(text):
+        told = any(w in text[max(0, m.start() - 24):m.start()].lower() for w in TELLING)
+        yield m.start(), m.end(), (1, int(told), 0, 0), (0, 0, int(told), 0, 0, 0, NUMBERED)
+    for m in IBAN.finditer(text):
+        groups = m[0].split(" ")
+        while groups and not valid_iban("".join(groups)):
+            groups.pop()  # a word in capitals may follow
+        if groups:
+            told = any(w in text[max(0, m.start() - 24):m.start()].lower() for w in TELLING)
+            yield m.start(), m.start() + len(" ".join(groups)), (1, int(told), 0, 1), (1, 0, int(told), 0, 0, 0, NUMBERED)
+
+
+def after_telling_words(text: str) -> Iterator[Candidate]:
+    """Short strings that a telling word announces; without digits only passwords that are assigned."""
+    for m in TOLD.finditer(text):
+        s = m[2].rstrip(".!?:")
+        start, between = m.start(2), text[m.end(1):m.start(2)]
+        n_digits, password = sum("0" <= c <= "9" for c in s), m[1].lower() in PASSWORDS
+        assigned = any(c in between for c in "=:#")
+        if len(s) < 4 or not n_digits and not (password and assigned):
+            continue
+        mixed = n_digits and (n_digits >= 5 or not s.isdigit()) and s.isascii()
+        plain = not n_digits and s.isalpha()
+        votes = (1 if mixed else -1, 1 if password or n_digits >= 5 else 0, 1 if assigned else 0, -1 if plain or len(set(s)) < 4 else 0)
+        yield start, start + len(s), votes, (min(len(s) // 4, 7), min(4, 5 * n_digits // len(s)), int(password), int(assigned), int(plain), 0, SHORT)
+
+
+def unbroken(text: str, base: list[Span]) -> Iterator[Candidate]:
+    """Long strings with digits and without spaces."""
     if not DIGIT.search(text):
         return
     base, k, last = sorted(base), 0, 0
@@ -105,7 +167,7 @@ def candidates(text: str, base: list[Span]) -> Iterator[tuple[int, int, tuple[in
         variety = len(set(s)) / min(len(s), 32)
         votes = (1 if letters and n_digits >= 4 and len(s) >= 20 else -1, 1 if told else 0,
                  1 if quoted or assigned else -1, 1 if variety >= 0.35 and letters else -1 if variety < 0.2 or not letters else 0)
-        features = (min(len(s) // 8, 5), min(4, 5 * n_digits // len(s)), int(told), int(quoted), int(assigned), int(variety * 4))
+        features = (min(len(s) // 8, 5), min(4, 5 * n_digits // len(s)), int(told), int(quoted), int(assigned), int(variety * 4), UNBROKEN)
         yield start, end, votes, features
 
 
@@ -147,13 +209,20 @@ def _one_hot(features: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_col: str = "text") -> np.ndarray | None:
-    """The weights of the span classifier, or None if the texts hold no candidates."""
+    """The weights of the span classifier of each form, or None if the texts hold no candidates."""
     counts = (docs.select(text_col).mapInArrow(_tally, "votes array<int>, features array<int>, n long")
               .groupBy("votes", "features").agg(F.sum("n").alias("n")).orderBy("votes", "features").toPandas())  # bounded by their few values
     if counts.empty:
         return None
     votes, features = (np.array(counts[c].tolist()) for c in ("votes", "features"))
-    n = counts["n"].to_numpy(np.float64)
+    n, form = counts["n"].to_numpy(np.float64), features[:, -1]
+    weights = np.zeros((SHORT + 1, 1 + 8 * (features.shape[1] - 1)))
+    for k in np.unique(form):
+        weights[k] = _fit(votes[form == k], features[form == k, :-1], n[form == k])
+    return weights
+
+
+def _fit(votes: np.ndarray, features: np.ndarray, n: np.ndarray) -> np.ndarray:
     private = reliabilities(votes, n)[0]
     x, weights = _one_hot(features), np.zeros(1 + 8 * features.shape[1])
     n = n / n.sum() * min(n.sum(), 1e4)
@@ -171,7 +240,8 @@ def all_spans(text: str, base: list[Span], weights: np.ndarray | None) -> list[S
     found = list(candidates(text, base)) if weights is not None else []
     if not found:
         return base
-    private = _one_hot(np.array([f for *_, f in found])) @ weights > 0
+    features = np.array([f for *_, f in found])
+    private = (_one_hot(features[:, :-1]) * weights[features[:, -1]]).sum(axis=1) > 0
     return sorted([*base, *((a, "secret", b) for (a, b, _, _), yes in zip(found, private) if yes)], key=lambda s: (s[0], KINDS.index(s[1])))
 
 

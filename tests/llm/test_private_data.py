@@ -44,9 +44,24 @@ def test_learned_spans(spark):
     assert made[0][1] not in masked[0] and "<secret>" in masked[0] and masked[1] == made[1][0] and masked[900] is None
 
 
+def test_short_and_grouped_secrets(spark):
+    # Made up for the test, like all numbers and passwords here.
+    secrets = ["123-45-6789", "DE89 3704 0044 0532 0130 00", "C01X00T47", "hunter2"]
+    told = ["My SSN is {}.", "IBAN: {} FOR rent", "passport number {} expires", 'the password: "{}" works']
+    rng = random.Random(5)
+    texts = [t.format(s) for t, s in zip(told, secrets)] + ["call 555-12-34567 or see part 12-345-678", "The secret garden, a key to 2024 and a token of love"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, made_up_text(rng, i % 2 == 0)[0]) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["spans"]] for r in private.find_private(df).join(df, "doc_id").collect()}
+    assert [got[i] for i in range(6)] == [*([s] for s in secrets), [], []]
+    assert {r["text"] for r in private.masked(df.filter("doc_id < 1")).collect()} == {"My SSN is <secret>."}
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "a@" * 150_000, "+1" * 100_000, "1 " * 150_000):
         private.base_spans(text)
+    for text in ("password " * 30_000, "key: a1b2 " * 3_000, "DE89 3704 " * 20_000, "123-45-" * 40_000):
+        list(private.candidates(text, []))
 
 
 def test_empty_table(spark):
