@@ -41,8 +41,8 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LONG = re.compile(r"[A-Za-z0-9_+/=-]{12,}+")
-SSN = re.compile(r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])")
-IBAN = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?!\w)")
+SSN = re.compile(r"[0-8](?<![\w-][0-8])[0-9]{2}(?<!000)(?<!666)-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])")
+IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?!\w)")
 #: What follows a telling word, perhaps after "number" or "is" and a sign.
 TOLD = re.compile(rf"({'|'.join(TELLING)})(?:[ _-](?:no|nr|number|nummer|code|is|was|ist)\b\.?){{0,2}}[\"'`]?(?: ?[=:#] ?| )[\"'`]?([^\s\"'`<>,;()]{{4,40}})", re.I)
 PASSWORDS = frozenset(("password", "passwort", "passwd", "pwd"))
@@ -131,9 +131,26 @@ def numbered(text: str) -> Iterator[Candidate]:
             yield m.start(), m.start() + len(" ".join(groups)), (1, int(told), 0, 1), (1, 0, int(told), 0, 0, 0, NUMBERED)
 
 
+def announced(text: str) -> Iterator[re.Match]:
+    """The matches of ``TOLD``; plain searches for its words are much faster than the expression."""
+    lower, places, free = text.lower(), set(), 0
+    if len(lower) != len(text):
+        yield from TOLD.finditer(text)
+        return
+    for word in TELLING:
+        at = lower.find(word)
+        while at >= 0:
+            places.add(at)
+            at = lower.find(word, at + 1)
+    for at in sorted(places):
+        if at >= free and (m := TOLD.match(text, at)):
+            free = m.end()
+            yield m
+
+
 def after_telling_words(text: str) -> Iterator[Candidate]:
     """Short strings that a telling word announces; without digits only passwords that are assigned."""
-    for m in TOLD.finditer(text):
+    for m in announced(text):
         s = m[2].rstrip(".!?:")
         start, between = m.start(2), text[m.end(1):m.start(2)]
         n_digits, password = sum("0" <= c <= "9" for c in s), m[1].lower() in PASSWORDS
