@@ -13,6 +13,9 @@ out) and the job that applies it to a folder of tables, ``job(spark, data_dir)``
     mixing         mixing sources to target weights
     archives       seekable compressed web archives
     similar        groups of documents with similar word shingles
+    infill         fill-in-the-middle texts, cut at unit borders found by ranks
+    vector_codes   product codes of vectors, by equal-average search
+    token_counts   token counts by compiled finite-state machines
 
 ``hashing``, ``packing``, ``components`` and ``storage`` are shared helpers.
 """
