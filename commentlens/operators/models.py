@@ -12,14 +12,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-                                       NaiveBayes, RandomForestClassifier)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators import evaluation as ev
+from commentlens.operators.networks import SparsePerceptron
 from commentlens.operators.sampling import train_validation_split
 
 
@@ -48,10 +48,9 @@ def naive_bayes(smoothing: float = 1.0, features: str = "features", prefix: str
 
 def multilayer_perceptron(input_width: int, hidden: Sequence[int] = (128, 64), max_iter: int = 100,
                           block_size: int = 128, seed: int = 1234,
-                          features: str = "features") -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(featuresCol=features, labelCol="label",
-                                          layers=[input_width, *hidden, 2], maxIter=max_iter,
-                                          blockSize=block_size, seed=seed)
+                          features: str = "features") -> SparsePerceptron:
+    return SparsePerceptron(featuresCol=features, labelCol="label", layers=[input_width, *hidden, 2],
+                            maxIter=max_iter, blockSize=block_size, seed=seed)
 
 
 def linear_svm(reg_param: float = 0.1, max_iter: int = 100, features: str = "features") -> LinearSVC:
