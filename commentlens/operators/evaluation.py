@@ -8,6 +8,8 @@ is ever gathered into a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,24 +125,36 @@ def per_score_auc(per_score: DataFrame, group: Sequence[str], score: str, blocks
                                F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("roc_auc")))
 
 
+def _place_among(bounds: Column, value: Column, step: int) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``: first among every ``step``-th one, then between two."""
+    coarse = F.filter(bounds, lambda b, i: i % step == step - 1)
+    skipped = F.size(F.filter(coarse, lambda b: b < value)) * step
+    return skipped + F.size(F.filter(F.slice(bounds, skipped + 1, F.lit(step)), lambda b: b < value))
+
+
 def approx_roc_auc(df: DataFrame, group: Sequence[str], label: str = "label", score: str = "probability",
-                   digits: int = 4) -> DataFrame:
-    """ROC AUC from a bounded summary: class counts per score rounded to ``digits``.
+                   cells: int = 1024) -> DataFrame:
+    """ROC AUC from a bounded summary: class counts in cells cut at quantiles of the scores.
 
-    The summary has at most 10**digits + 1 rows per group and class whatever
-    the table size. Pairs of different scores within one rounding cell count
-    one half, which is the only source of error.
+    The quantiles come from sketches that tasks merge, so about as many rows fall between
+    any two bounds, however small or close the scores are. A score that equals a bound has
+    a cell of its own, so frequent scores stay exact. Pairs of different scores within one
+    cell count one half, which is the only source of error: at most about half a cell's share.
     """
     g = list(group)
-    cells = (labelled(df, label)
-             .groupBy(*g, F.round(F.col(score), digits).alias("_cell"))
-             .agg(F.count_if(F.col(label) == 1).cast("double").alias("pos"),
-                  F.count_if(F.col(label) == 0).cast("double").alias("neg")))
-    below = Window.partitionBy(*g).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    wins = F.col("pos") * F.col("_neg_below") + 0.5 * F.col("pos") * F.col("neg")
-    return (cells.groupBy(*g)
-            .agg(F.sum(wins).alias("_wins"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    rows = labelled(df, label)
+    cuts = [F.lit(i / cells) for i in range(1, cells)]
+    bounds = rows.groupBy(*(F.col(c).alias(f"_g_{c}") for c in g)).agg(F.array_distinct(F.percentile_approx(score, F.array(*cuts), 10 * cells)).alias("_bounds"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g))
+    placed = (rows.join(bounds, same).select(*g, label, score, "_bounds")
+              .withColumn("_below", _place_among(F.col("_bounds"), F.col(score), int(cells ** 0.5)))
+              .withColumn("_cell", 2 * F.col("_below") + F.coalesce(F.get("_bounds", F.col("_below")) == F.col(score), F.lit(False)).cast("int")))
+    counts = placed.groupBy(*g, "_cell").agg(F.count_if(F.col(label) == 1).cast("double").alias("pos"),
+                                             F.count_if(F.col(label) == 0).cast("double").alias("neg"))
+    lower = Window.partitionBy(*g).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos") * (F.coalesce(F.sum("neg").over(lower), F.lit(0)) + 0.5 * F.col("neg"))
+    return (counts.withColumn("_wins", wins).groupBy(*g)
+            .agg(F.sum("_wins").alias("_wins"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
             .select(*g, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("roc_auc")))
 

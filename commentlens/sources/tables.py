@@ -7,7 +7,8 @@ down into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column order of a comment extract (training, held-out or parsed delivery).
@@ -96,3 +97,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType = COMMENT_SCHE
             .option("timestampFormat", "yyyy-MM-dd[ HH:mm:ss]")
             .schema(schema)
             .csv(path))
+
+
+def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder: path, file_name, block, line_no and line.
+
+    Large files are read in blocks, side by side. ``line_no`` orders the lines of a file
+    but skips numbers between blocks, since no task knows how many lines other blocks have.
+    """
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))  # names come as in a URL, but + means itself
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.url_decode(escaped).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("_read"), F.col("value").alias("line"))
+    in_block = Window.partitionBy("path", "block").orderBy("_read")
+    return lines.withColumn("line_no", F.col("block") + F.row_number().over(in_block)).drop("_read")

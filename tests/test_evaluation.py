@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,18 @@ def test_precision_zero_when_nothing_predicted_positive(spark):
 def test_roc_auc_of_more_rows_than_a_bigint_product_holds(spark):
     df = spark.createDataFrame([(1, 1e-9, 4.1e9, 4.1e9), (1, 2e-9, 4.1e9, 0.0)], "run int, probability double, pos double, neg double")
     assert abs(ev.per_score_auc(df, ["run"], "probability").first()["roc_auc"] - 0.75) < 1e-9
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-9])
+def test_approx_roc_auc_does_not_depend_on_the_size_of_scores(spark, scale):
+    rng = random.Random(6)
+    rows = []
+    for i in range(20_000):
+        label = i % 2
+        near = [rng.betavariate(2 + label, 3), round(rng.betavariate(1 + label, 2), 1), 1 - 1e-7 * rng.random() * (2 - label)]
+        rows += [(run, label, scale * p) for run, p in zip(("spread", "ties", None), near)]
+    df = spark.createDataFrame(rows, "run string, label int, probability double")
+    exact = {r["run"]: r["roc_auc"] for r in ev.roc_auc(df.fillna("-", ["run"]), ["run"]).collect()}
+    got = {r["run"] or "-": r["roc_auc"] for r in ev.approx_roc_auc(df, ["run"]).collect()}
+    assert got == pytest.approx(exact, abs=0.002) and len(got) == 3
+    assert got["ties"] == pytest.approx(exact["ties"], abs=1e-12)
