@@ -11,8 +11,9 @@ shingles, so only these go into the inverted lists that suggest pairs:
    large groups of near copies, and a second round pairs what is left of them.
 3. Then every list is paired in full, but only across the groups found so far.
 
-Suggested pairs first compare small histograms of their sets, which bound the overlap
-from above. What remains is a T-occurrence search: a document is looked up among its
+Suggested pairs first compare bit vectors of their sets: each bit says whether an odd
+number of shingles fall on it, so sets differ in at least as many shingles as bits. That
+bounds the overlap from above. What remains is a T-occurrence search: a document is looked up among its
 partners by merging the short inverted lists of its shingles with a heap and probing
 the long ones by binary search (DivideSkip), keeping partners that reach the overlap.
 """
@@ -34,10 +35,12 @@ from commentlens.llm.storage import buckets, stored
 from commentlens.sources import tables
 
 SHINGLE, PERCENT = 4, 85
-#: Cells of the histogram that bounds the overlap of two sets.
-CELLS = 128
-#: Sets with more shingles than that per cell also get a finer histogram; in full cells, all sets look alike.
-PER_CELL = 8
+#: Bits of the vector that bounds the overlap of two sets, in words of 64.
+WORDS = 32
+#: Sets with more shingles than this also get a longer vector; where too many fall on a bit, all sets look alike.
+LARGE = 32 * WORDS
+#: Words of the vector by which large sets are compared inside a list.
+LIST_WORDS = 4 * WORDS
 #: Shingles are counted as common from this share of a task's documents on, at least COMMON_DOCS.
 COMMON_SHARE, COMMON_DOCS = 0.001, 8
 #: The most common shingles that every task knows; further ones are ordered like rare ones.
@@ -98,16 +101,26 @@ def _needed(percent: int, n):
     return -(-percent * n // 100)
 
 
+def _odd_bits(h: np.ndarray, row: np.ndarray | int, n_rows: int, words: int) -> np.ndarray:
+    """A bit vector per row: which bits an odd number of its shingles fall on. ``words`` is a power of two."""
+    out = np.zeros(n_rows * words, np.uint64)
+    np.bitwise_xor.at(out, row * words + ((h >> np.uint64(38)) % np.uint64(words)).astype(np.int64),
+                      np.uint64(1) << (h >> np.uint64(32) & np.uint64(63)))
+    return out.reshape(n_rows, words)
+
+
 def _fine(h: np.ndarray) -> bytes | None:
-    """A histogram whose cells, a power of two, hold at most ``PER_CELL`` shingles on average; None where ``CELLS`` are enough."""
-    if len(h) <= CELLS * PER_CELL:
-        return None
-    cells = 1 << (-(-len(h) // PER_CELL) - 1).bit_length()
-    return np.minimum(np.bincount((h >> np.uint64(32)).astype(np.int64) % cells, minlength=cells), 255).astype(np.uint8).tobytes()
+    """A longer bit vector, with four bits or more per shingle; None for small sets."""
+    return None if len(h) <= LARGE else _odd_bits(h, 0, 1, 1 << (len(h) // 16).bit_length()).tobytes()
+
+
+def _folded(vector: bytes, words: int) -> np.ndarray:
+    """A bit vector as the shorter one that the same set has."""
+    return np.bitwise_xor.reduce(np.frombuffer(vector, np.uint64).reshape(-1, words), axis=0)
 
 
 def _signatures(size: int, percent: int, common):
-    """Task side: size, digest and histogram of each set, and its rarest shingles."""
+    """Task side: size, digest and bit vectors of each set, and its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = common.value
@@ -118,8 +131,9 @@ def _signatures(size: int, percent: int, common):
                 n = np.bincount(text, minlength=n_texts)
                 edges = np.append(0, np.cumsum(n))
                 total = np.append(np.uint64(0), np.cumsum(hashing.mix(h)))
-                cells = np.bincount(text * CELLS + (h >> np.uint64(40)).astype(np.int64) % CELLS, minlength=n_texts * CELLS)
+                odd = _odd_bits(h, text, n_texts, WORDS)
                 fine = [_fine(h[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+                large = [x and _folded(x, LIST_WORDS).tobytes() for x in fine]
                 weight = np.zeros(len(h), np.int64)
                 if len(known):
                     place = np.minimum(np.searchsorted(known, h), len(known) - 1)
@@ -130,11 +144,10 @@ def _signatures(size: int, percent: int, common):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n_texts), pa.array(n, pa.int64()),
                      pa.array((total[edges[1:]] - total[edges[:-1]]).view(np.int64)),
-                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), n_texts, [None, pa.py_buffer(
-                         np.minimum(cells, 255).astype(np.uint8).tobytes())]).cast(pa.binary()),
-                     pa.array(fine, pa.binary()),
+                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * WORDS), n_texts, [None, pa.py_buffer(odd)]).cast(pa.binary()),
+                     pa.array(fine, pa.binary()), pa.array(large, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(rare_edges, pa.int32()), pa.array(h[order][rare].view(np.int64)))],
-                    ["id", "n", "digest", "cells", "fine", "rare"])
+                    ["id", "n", "digest", "bits", "fine", "large", "rare"])
 
     return run
 
@@ -189,35 +202,33 @@ def _lists(table: pa.Table) -> pa.Table:
     return pa.table({"list": name, "id": doc[shared], "n": n[shared], "head": np.repeat(doc[begins], sizes)[shared]})
 
 
-def _can_link(percent: int, na, nb, cells_a: np.ndarray, cells_b: np.ndarray) -> np.ndarray:
-    """Whether sets of these sizes and histograms can overlap enough."""
-    apart = np.maximum(cells_a, cells_b) - np.minimum(cells_a, cells_b)
-    most = (na + nb - apart.sum(axis=1, dtype=np.int64)) // 2
+def _can_link(percent: int, na, nb, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes and bit vectors can overlap enough."""
+    apart = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
+    most = (na + nb - apart) // 2
     return 100 * most >= percent * (na + nb - most)
 
 
-def _histograms(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
+def _bit_vectors(column, words: int = WORDS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, words)
 
 
 def _can_link_fine(percent: int, na: int, nb: int, fine_a: bytes | None, fine_b: bytes | None) -> bool:
-    """:func:`_can_link` by the finer histograms, where both sets have one."""
+    """:func:`_can_link` by the longer vectors, where both sets have one; the longer of two is folded to the other's length."""
     if fine_a is None or fine_b is None:
         return True
-    width = min(len(fine_a), len(fine_b))
-    a, b = (np.minimum(np.frombuffer(x, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int64), 255) for x in (fine_a, fine_b))
-    most = (na + nb - int(np.abs(a - b).sum())) // 2
-    return 100 * most >= percent * (na + nb - most)
+    words = min(len(fine_a), len(fine_b)) // 8
+    return bool(_can_link(percent, na, nb, _folded(fine_a, words), _folded(fine_b, words)))
 
 
 def _possible(percent: int):
-    """Keep pairs whose histograms allow the required overlap."""
+    """Keep pairs whose bit vectors allow the required overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 na, nb = (batch.column(k).to_numpy() for k in (2, 3))
-                keep = _can_link(percent, na, nb, *(_histograms(batch.column(k)) for k in (4, 5)))
+                keep = _can_link(percent, na, nb, *(_bit_vectors(batch.column(k)) for k in (4, 5)))
                 for i in np.flatnonzero(keep).tolist():
                     keep[i] = _can_link_fine(percent, int(na[i]), int(nb[i]), batch.column(6)[i].as_py(), batch.column(7)[i].as_py())
                 yield batch.select([0, 1]).filter(pa.array(keep))
@@ -226,12 +237,16 @@ def _possible(percent: int):
 
 
 def _across(percent: int):
-    """Bucket side: pairs of one list and different groups whose histograms allow the required overlap."""
+    """Bucket side: pairs of one list and different groups whose bit vectors allow the required overlap."""
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("list")
+    def run(table: pa.Table, vectors: pa.Table) -> pa.Table:
+        table, vectors = table.sort_by("list"), vectors.sort_by("doc")
         name, doc, n, root = (table.column(c).to_numpy() for c in ("list", "id", "n", "root"))
-        cells, found, step = _histograms(table.column("cells")), [np.zeros((0, 2), np.int64)], 1
+        place = np.searchsorted(vectors.column("doc").to_numpy(), doc)
+        bits = _bit_vectors(vectors.column("bits"))
+        is_large = vectors.column("large").is_valid().to_numpy()
+        large, large_place = _bit_vectors(vectors.column("large").drop_null(), LIST_WORDS), np.cumsum(is_large) - 1
+        found, step = [np.zeros((0, 2), np.int64)], 1
         first = np.arange(len(name) - 1)
         while True:  # every member with the next one, then with the one after that, in all lists at once
             first = first[:np.searchsorted(first, len(name) - step)]
@@ -242,7 +257,12 @@ def _across(percent: int):
             for k in range(0, len(use), 20_000):
                 i = use[k:k + 20_000]
                 j = i + step
-                i = i[_can_link(percent, n[i], n[j], cells[i], cells[j])]
+                i = i[_can_link(percent, n[i], n[j], bits[place[i]], bits[place[j]])]
+                a, b = place[i], place[i + step]
+                both = np.flatnonzero(is_large[a] & is_large[b])
+                fits = np.ones(len(i), bool)
+                fits[both] = _can_link(percent, n[i[both]], n[i[both] + step], *(large[large_place[x[both]]] for x in (a, b)))
+                i = i[fits]
                 found.append(np.sort(np.stack([doc[i], doc[i + step]], axis=1), axis=1))
             step += 1
         pairs = np.unique(np.concatenate(found), axis=0)
@@ -297,13 +317,13 @@ def _confirm(size: int, percent: int):
 
 
 def _possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose histograms allow the required overlap.
+    """The pairs whose bit vectors allow the required overlap.
 
     Pairs are stored first, so that Spark knows their size and need not shuffle the sets for few of them.
     """
-    side = lambda x: sets.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}{x}") for c in ("n", "cells", "fine")))
+    side = lambda x: sets.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}{x}") for c in ("n", "bits", "fine")))
     return (stored(pairs, "pairs").join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "na", "nb", "cellsa", "cellsb", "finea", "fineb")
+            .select("a", "b", "na", "nb", "bitsa", "bitsb", "finea", "fineb")
             .mapInArrow(_possible(percent), "a long, b long"))
 
 
@@ -339,7 +359,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = counts["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     common = spark.sparkContext.broadcast((known[order], counts["n"].to_numpy(np.int64)[order]))
-    sets = stored(source.mapInArrow(_signatures(size, percent, common), "id long, n long, digest long, cells binary, fine binary, rare array<long>"), "shingle_sets")
+    sets = stored(source.mapInArrow(_signatures(size, percent, common), "id long, n long, digest long, bits binary, fine binary, large binary, rare array<long>"), "shingle_sets")
 
     named = sets.filter("id is not null and n > 0")
     lists = stored(named.select("id", "n", "digest", "rare").mapInArrow(_scatter(buckets(spark)), "bucket int, entries binary")
@@ -360,9 +380,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     member = lists.join(group.withColumnRenamed("node", "id"), "id", "left").select("list", "id", "n", F.coalesce("root", "id").alias("root"))
     mixed = member.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("list")
-    across = (member.join(mixed, "list").join(named.select("id", "cells"), "id")
-              .select(F.pmod(F.xxhash64("list"), F.lit(buckets(spark))).alias("bucket"), "list", "id", "n", "root", "cells")
-              .groupBy("bucket").applyInArrow(_across(percent), "a long, b long").distinct())
+    member = stored(member.join(mixed, "list").withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(buckets(spark)))), "mixed_lists")
+    vectors = member.select("bucket", "id").distinct().join(named.select("id", "bits", "large"), "id")
+    vectors = vectors.select(F.col("bucket").alias("part"), F.col("id").alias("doc"), "bits", "large")
+    across = (member.groupBy("bucket").cogroup(vectors.groupBy("part"))
+              .applyInArrow(_across(percent), "a long, b long").distinct())
     group = components(links.union(_links(_possible_pairs(across, named, percent), source, size, percent)))
 
     classes = named.groupBy("digest").agg(F.min("id").alias("first"))

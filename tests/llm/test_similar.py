@@ -73,7 +73,7 @@ def test_search_equals_counting():
         assert similar.t_occurrence(query, sets, 70) == want
 
 
-def test_fine_histograms_part_long_sets_and_keep_links():
+def test_longer_vectors_part_long_sets_and_keep_links():
     rng = np.random.default_rng(5)
     for n in (1100, 2040, 2060, 9000):
         h = rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64)
