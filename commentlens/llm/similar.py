@@ -39,8 +39,8 @@ SHINGLE, PERCENT = 4, 85
 WORDS = 32
 #: Sets with more shingles than this also get a longer vector; where too many fall on a bit, all sets look alike.
 LARGE = 32 * WORDS
-#: Words of the vector by which large sets are compared inside a list.
-LIST_WORDS = 4 * WORDS
+#: Words of the vector by which sets of more than LIST_LARGE shingles are compared inside a list.
+LIST_WORDS, LIST_LARGE = 4 * WORDS, 64 * WORDS
 #: Shingles are counted as common from this share of a task's documents on, at least COMMON_DOCS.
 COMMON_SHARE, COMMON_DOCS = 0.001, 8
 #: The most common shingles that every task knows; further ones are ordered like rare ones.
@@ -133,7 +133,7 @@ def _signatures(size: int, percent: int, common):
                 total = np.append(np.uint64(0), np.cumsum(hashing.mix(h)))
                 odd = _odd_bits(h, text, n_texts, WORDS)
                 fine = [_fine(h[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-                large = [x and _folded(x, LIST_WORDS).tobytes() for x in fine]
+                large = [_folded(x, LIST_WORDS).tobytes() if k > LIST_LARGE else None for x, k in zip(fine, n.tolist())]
                 weight = np.zeros(len(h), np.int64)
                 if len(known):
                     place = np.minimum(np.searchsorted(known, h), len(known) - 1)
@@ -380,7 +380,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     member = lists.join(group.withColumnRenamed("node", "id"), "id", "left").select("list", "id", "n", F.coalesce("root", "id").alias("root"))
     mixed = member.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("list")
-    member = stored(member.join(mixed, "list").withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(buckets(spark)))), "mixed_lists")
+    member = stored(member.join(mixed, "list").withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(buckets(spark, 3)))), "mixed_lists")
     vectors = member.select("bucket", "id").distinct().join(named.select("id", "bits", "large"), "id")
     vectors = vectors.select(F.col("bucket").alias("part"), F.col("id").alias("doc"), "bits", "large")
     across = (member.groupBy("bucket").cogroup(vectors.groupBy("part"))
