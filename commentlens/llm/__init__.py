@@ -17,5 +17,5 @@ out) and the job that applies it to a folder of tables, ``job(spark, data_dir)``
     vector_codes   product codes of vectors, by equal-average search
     token_counts   token counts by compiled finite-state machines
 
-``hashing``, ``packing``, ``components`` and ``storage`` are shared helpers.
+``hashing``, ``packing``, ``components``, ``rows`` and ``storage`` are shared helpers.
 """

@@ -142,16 +142,16 @@ def write_archives(pages: DataFrame, root: str, id_col: str = "page_id", url_col
 def _parse(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+    payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+    stored_digest, whole = fields["WARC-Payload-Digest"].partition(":")[2], fields["WARC-Type"] == "response"
     page = lambda name: int(x[10:-1]) if (x := fields.get(name, "")) not in ("", "<urn:page:>") else None
-    return (page("WARC-Record-ID"), fields["WARC-Type"], fields["WARC-Target-URI"], size, fields["WARC-Payload-Digest"].partition(":")[2],
-            page("WARC-Refers-To"), payload if fields["WARC-Type"] == "response" else None)
+    return (page("WARC-Record-ID"), fields["WARC-Type"], fields["WARC-Target-URI"], len(payload) if whole else None,
+            hashlib.sha256(payload).hexdigest() if whole else None, stored_digest, page("WARC-Refers-To"), payload if whole else None)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["page_id", "record_type", "url", "payload_bytes", "payload_digest", "refers_to", "payload"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    names = ["page_id", "record_type", "url", "payload_bytes", "payload_digest", "named_digest", "refers_to", "payload"]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     unpack, at, body, file, name = zstandard.ZstdDecompressor(), None, b"", None, None
     for batch in batches:
         rows = []
@@ -168,13 +168,29 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The records that an index names: page_id, record_type, url, payload_bytes, payload_digest, refers_to, payload.
+    """The records that an index names: page_id, record_type, url, payload_bytes, payload_digest, named_digest, refers_to, payload.
 
-    A revisit has no payload of its own; payload_bytes and payload_digest are those of
-    the page that it refers to.
+    payload_bytes and payload_digest are measured on the payload as read, and
+    named_digest is the one that the record names; they differ if it was damaged.
+    A revisit has no payload to measure.
     """
     return index.mapInArrow(_read, "page_id long, record_type string, url string, payload_bytes long, payload_digest string, "
-                                   "refers_to long, payload binary")
+                                   "named_digest string, refers_to long, payload binary")
+
+
+def verify_archives(index: DataFrame) -> DataFrame:
+    """page_id, payload_bytes, payload_digest, record_type and refers_to of every record, measured on what the archives hold.
+
+    A revisit gets the measures of the response that it refers to, or null if there
+    is none with the payload that the revisit names.
+    """
+    records = stored(read_archives(index).drop("url", "payload"), "archive_records")
+    referred = records.filter("refers_to is not null").select(F.col("refers_to").alias("wanted")).distinct()
+    responses = (records.filter("record_type = 'response'").join(referred, F.col("page_id") == F.col("wanted"), "left_semi")
+                 .select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("digest")).distinct())
+    found = records.join(responses, (F.col("refers_to") == F.col("of")) & (F.col("named_digest") == F.col("digest")), "left")
+    return found.select("page_id", F.coalesce("payload_bytes", "n").alias("payload_bytes"),
+                        F.coalesce("payload_digest", "digest").alias("payload_digest"), "record_type", "refers_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,4 +200,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         root = f"file://{root}"
     make_folder(spark, root)
     index = write_archives(tables.read_table(spark, data_dir, "pages"), root)
-    return read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return verify_archives(index)

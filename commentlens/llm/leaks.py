@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import hashing, packing
+from commentlens.llm import hashing, packing, rows
 from commentlens.llm.storage import stored
 from commentlens.sources import tables
 
@@ -133,9 +133,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                         F.lit(None).cast("array<string>").alias("items"), F.lit(0).cast("long").alias("n_words"))
     for part in range(parts):
         by_size: dict[int, tuple[np.ndarray, list]] = {}
-        rows = windows.filter(F.pmod("hash", F.lit(parts)) == part).collect()  # SET_WINDOWS or so at most
-        for n in sorted({r["n"] for r in rows}):
-            own = [r for r in rows if r["n"] == n]
+        held = windows.filter(F.pmod("hash", F.lit(parts)) == part).collect()  # SET_WINDOWS or so at most
+        for n in sorted({r["n"] for r in held}):
+            own = [r for r in held if r["n"] == n]
             hashes = np.array([r["hash"] for r in own], dtype=np.int64).view(np.uint64)
             order = np.argsort(hashes)
             by_size[n] = hashes[order], [(bytes(own[i]["words"]), list(own[i]["items"])) for i in order]
@@ -153,7 +153,7 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark window, unchanged."""
-    leaked = find_leaks(docs, benchmark, id_col).filter(F.size("runs") > 0).select(F.col(id_col).alias("_leaked"))
-    return docs.join(leaked, F.col(id_col).eqNullSafe(F.col("_leaked")), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark window, unchanged; rows without id or with the same id are judged one by one."""
+    leaked = find_leaks(docs.select(rows.key(id_col, text_col).alias("key"), text_col), benchmark, "key", text_col).filter(F.size("runs") > 0)
+    return rows.without(docs, leaked, id_col, text_col)

@@ -95,6 +95,21 @@ def _cuts(items: DataFrame, budgets: DataFrame) -> DataFrame:
                   .select("i.source", "i.point", "i.size"))
 
 
+def _copies(source: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
+            most: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+    """(id, source, size, source_size, target, copies) from (id, source, size)."""
+    items = stored(source.withColumn("point", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 64 - POINT_BITS)), "mix_sizes")
+    wanted = stored(targets(items.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most)
+                    .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)))
+                    .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix_targets")
+    cuts = _cuts(items.select("source", "point", "size").filter("size > 0"), wanted.filter("rest > 0").select("source", "rest"))
+    plan = wanted.alias("w").join(cuts.alias("c"), _same("w", "c"), "left").select(
+        "w.source", "w.source_size", "w.target", "w.whole", F.coalesce("c.cut", F.lit(0)).alias("cut"))
+    return items.alias("i").join(plan.alias("p"), _same("i", "p")).select(
+        "i.id", "i.source", "i.size", "p.source_size", "p.target",
+        (F.col("p.whole") + (F.col("i.point") < F.col("p.cut")).cast("long")).alias("copies"))
+
+
 def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source",
         weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE, most: int = MOST_REPEATS,
         seed: int = SEED) -> DataFrame:
@@ -108,17 +123,20 @@ def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str =
     together, and reruns take the same rows. Texts without words have size 0. An
     empty table gives an empty result. Other columns are ignored.
     """
-    items = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
-                               F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 64 - POINT_BITS).alias("point")), "mix_sizes")
-    wanted = stored(targets(items.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most)
-                    .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)))
-                    .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix_targets")
-    cuts = _cuts(items.select("source", "point", "size").filter("size > 0"), wanted.filter("rest > 0").select("source", "rest"))
-    plan = wanted.alias("w").join(cuts.alias("c"), _same("w", "c"), "left").select(
-        "w.source", "w.source_size", "w.target", "w.whole", F.coalesce("c.cut", F.lit(0)).alias("cut"))
-    return items.alias("i").join(plan.alias("p"), _same("i", "p")).select(
-        F.col("i.id").alias(id_col), "i.size", "p.source_size", "p.target",
-        (F.col("p.whole") + (F.col("i.point") < F.col("p.cut")).cast("long")).alias("copies"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    return _copies(source, weights, total_share, most, seed).select(F.col("id").alias(id_col), "size", "source_size", "target", "copies")
+
+
+def taken(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``copies``, the number of times it takes each.
+
+    ``settings`` are those of :func:`mix`. Rows without id or source can be taken too,
+    and every row that is taken comes once.
+    """
+    # Rows with equal ids and sources have equal copies, so that distinct leaves one row for them.
+    source = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    mixed = _copies(source, **settings).filter("copies > 0").select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies")).distinct()
+    return docs.drop("copies").join(mixed, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))).drop("_id", "_source")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

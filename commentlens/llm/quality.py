@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.llm import rows
 from commentlens.llm.storage import stored
 from commentlens.sources import tables
 
@@ -139,7 +140,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(tables.read_table(spark, data_dir, "documents"))
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, unchanged."""
-    rejected = judge(docs, id_col).filter(~F.col("kept")).select(F.col(id_col).alias("_rejected"))
-    return docs.join(rejected, F.col(id_col).eqNullSafe(F.col("_rejected")), "left_anti")
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+              source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, unchanged; rows without id or with the same id are judged one by one."""
+    judged = text_col, lang_col, source_col
+    verdicts = judge(docs.select(rows.key(id_col, *judged).alias("key"), *judged), "key", *judged)
+    return rows.without(docs, verdicts.filter(~F.col("kept")), id_col, *judged)

@@ -26,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.llm import hashing, packing
@@ -399,7 +399,20 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(tables.read_table(spark, data_dir, "documents"))
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are similar to a row with a smaller id, directly or through others."""
-    extra = similar_groups(docs, id_col, size=size, percent=percent).filter(F.col("component_id") < F.col(id_col))
-    return docs.join(extra.select(F.col(id_col).alias("_extra")), F.col(id_col) == F.col("_extra"), "left_anti")
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that are similar to a row with a smaller id, directly or through others.
+
+    Rows that share an id are one document, of which the row with the smallest text
+    stays. Rows without id all stay.
+    """
+    groups = similar_groups(docs, id_col, text_col, size, percent).filter(F.col(id_col).isNotNull())
+    # Stored: it is read twice, and its size decides whether the texts must move.
+    special = stored(groups.groupBy(F.col(id_col).alias("_id")).agg((F.min("component_id") < F.col("_id")).alias("extra"), F.count(F.lit(1)).alias("n"))
+                     .filter("extra or n > 1"), "extra_documents")
+    single = docs.join(special, F.col(id_col) == F.col("_id"), "left_anti")
+    repeated = special.filter("not extra")
+    if repeated.isEmpty():
+        return single
+    first = Window.partitionBy(id_col).orderBy(text_col)
+    repeated = docs.join(repeated, F.col(id_col) == F.col("_id"), "left_semi")
+    return single.unionByName(repeated.withColumn("_place", F.row_number().over(first)).filter("_place = 1").drop("_place"))
