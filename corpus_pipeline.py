@@ -37,8 +37,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of times it takes each (``copies``)."""
-    mixed = mixing.mix(docs, mixing.word_count(F.col("text"))).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return docs.join(mixed, F.col("doc_id") == F.col("_id")).drop("_id")
+    return mixing.taken(docs, mixing.word_count(F.col("text")))
 
 
 STAGES = [
