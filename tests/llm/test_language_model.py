@@ -29,23 +29,33 @@ def test_every_word_and_pair_has_its_own_counts(spark, monkeypatch):
     texts = [" ".join(f"w{(i * 977 + k * k) % 150_000}" for k in range(400)) + " the end" for i in range(600)]
     rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts)]
     got = {r["doc_id"]: r for r in language_model.cross_entropy_difference(
-        spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3), F.col("good")).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3), F.col("good"), share=1.0).collect()}
     assert len(got) == len(rows)
     vocabulary = len({w for text in texts for w in text.split()})
-    for column, chosen in (("background_loss", texts), ("target_loss", texts[::3])):
-        words, contexts, pairs = Counter(), Counter(), Counter()
-        for text in chosen:
-            run = ["", *text.split()]
-            words.update(run[1:])
-            contexts.update(run[:-1])
-            pairs.update(zip(run, run[1:]))
+    for column, chosen in (("background_loss", range(600)), ("target_loss", range(0, 600, 3))):
         for i in (0, 1, 299):
+            words, contexts, pairs = Counter(), Counter(), Counter()
+            for text in (texts[k] for k in chosen if k != i):  # the model has not seen the text itself
+                run = ["", *text.split()]
+                words.update(run[1:])
+                contexts.update(run[:-1])
+                pairs.update(zip(run, run[1:]))
             run = ["", *texts[i].split()]
             alone = {w: (words[w] + 1) / (words.total() + vocabulary + 1) for w in run}
             want = [-math.log((pairs[a, b] + 20 * alone[b]) / (contexts[a] + 20)) for a, b in zip(run, run[1:])]
             assert got[i][column] == pytest.approx(sum(want) / len(want), abs=1e-9)
 
 
+def test_chosen_at_random_scores_like_the_rest(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 50_000}"
+    rows = [(i, " ".join(word() for _ in range(150)), rng.random() < 0.2) for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    scores = language_model.cross_entropy_difference(df, F.col("good")).join(df.select("doc_id", "good"), "doc_id")
+    mean = {r["good"]: r["m"] for r in scores.groupBy("good").agg(F.avg("difference").alias("m")).collect()}
+    assert abs(mean[True] - mean[False]) < 0.03 and abs(mean[False]) < 0.1
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.cross_entropy_difference(df, F.lit(True)).count() == 0
