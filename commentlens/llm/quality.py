@@ -3,8 +3,10 @@
 Fixed rules reject texts that are too short or mostly repeat themselves. The other
 measures have no cutoff that suits every source: quantile sketches (KLL) of each
 measure are built per language and source, merged to languages and to the whole
-table, and a text is rejected where a measure lies far outside the middle half of
-its own group. Groups with few texts use the sketch of their language, or of all.
+table. The usual range of a measure is the narrowest one that holds half of the
+group's texts, so that junk in up to half of a source can't widen it, and a text is
+rejected where it lies far outside. Groups with few texts use the sketch of their
+language, or of all.
 
 Everything is DataFrame functions; sketches are merged, never the measures.
 """
@@ -25,9 +27,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A group needs so many texts for thresholds of its own.
 MIN_GROUP = 200
-#: How many spreads (distances between the quartiles) beyond a quartile are still usual.
+#: How many widths of the usual range a text may lie outside of it.
 REACH = 3.0
-#: Measure -> the least spread assumed, so that a group of near-equal texts rejects no small deviation.
+#: Steps between the quantiles among which the usual range is sought; it spans half of them.
+STEPS = 20
+#: Measure -> the least width assumed, so that a group of near-equal texts rejects no small deviation.
 MEASURES = {"symbols_per_word": 0.05, "repeated_line_share": 0.15, "repeated_word_share": 0.15, "word_length": 0.5}
 
 
@@ -83,7 +87,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     base_failed (a fixed rule failed) and kept, one row per input row. Other columns
     of the input are ignored.
 
-    A null or empty text has no words and fails. Null languages and null sources
+    A null or empty text has no words and fails; long texts are measured whole. Null languages and null sources
     are groups like any other. Equal texts of one group get equal verdicts. An
     empty table gives an empty result.
     """
@@ -128,9 +132,11 @@ def _limits(groups: DataFrame) -> DataFrame:
                       .when(enough("wide"), F.col("wide_sketches")).otherwise(F.col("all_sketches")).alias("s")))
 
     def limit(m: str) -> Column:
-        quartiles = F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.array(F.lit(0.25), F.lit(0.75)))
-        return _let(quartiles, lambda q: _let(F.greatest(q[1] - q[0], F.lit(MEASURES[m])) * REACH, lambda far: F.struct(
-            (q[0] - far).alias("low"), (q[1] + far).alias("high")))).alias(m)
+        quantiles = F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.array(*(F.lit(k / STEPS) for k in range(STEPS + 1))))
+        halves = _let(quantiles, lambda q: F.array_min(F.array(*(
+            F.struct((q[k + STEPS // 2] - q[k]).alias("width"), q[k].alias("low"), q[k + STEPS // 2].alias("high")) for k in range(STEPS // 2 + 1)))))
+        return _let(halves, lambda half: _let(F.greatest(half["width"], F.lit(MEASURES[m])) * REACH, lambda far: F.struct(
+            (half["low"] - far).alias("low"), (half["high"] + far).alias("high")))).alias(m)
 
     return chosen.select("lang", "source", F.struct(*(limit(m) for m in MEASURES)).alias("limits"))
 

@@ -8,7 +8,8 @@ align the pages that they hold, and the few wrappers of a host are aligned again
 
 A slot knows how much text the pages had there. The element that holds most of it,
 outside menus, adverts and the like, is the host's main element, and its text is
-taken from every page, without the groups whose text is the same across the host.
+taken from every page. Groups whose text is the same across the host don't count in
+that choice; they are left out only where a page's whole body is its main element.
 Numbers in ids and long ones in classes don't count, and pages of a host may name their article
 or main element differently: its path keeps the names that they share.
 """
@@ -24,6 +25,7 @@ from difflib import SequenceMatcher
 from itertools import groupby
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,17 @@ ASIDE = frozenset("aside button dialog footer form head menu nav select".split()
 ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
                         "header masthead menu nav navbar navigation newsletter notice notices popup promo related replies share sharing sidebar "
                         "social sponsor sponsored subscribe toolbar widget".split())
+#: What else a class name can hold that is all about such a part; inside an article, other words make it a name of the article's own.
+FRAME_NAMES = ASIDE_NAMES | frozenset("area bar block bottom box button buttons container content form icons inline inner item items left "
+                                      "link links list post posts right section site slot story stories top unit wrap wrapper".split())
 #: A child element is the main one if it holds so much of its parent's text.
 MAIN_SHARE = 0.6
 #: A group's text belongs to the host if so many pages have it, and at least this share of all.
 FIXED_PAGES, FIXED_SHARE = 3, 0.5
 #: Hosts whose wrappers a task keeps before it passes them on.
 HOSTS = 5000
+#: Tasks whose wrappers of one host are aligned together, before those of all tasks are.
+TOGETHER = 64
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -64,7 +71,12 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def is_aside(tag: str, names: str, in_main: bool) -> bool:
-    return tag in ASIDE or tag == "header" and not in_main or tag in BLOCKS | {"span"} and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if tag in ASIDE or tag == "header" and not in_main:
+        return True
+    if tag not in BLOCKS and tag != "span":
+        return False
+    named = ({part for part in re.split(r"[^a-z]+", name) if part} for name in names.split("."))
+    return any(not ASIDE_NAMES.isdisjoint(parts) and (not in_main or parts <= FRAME_NAMES) for parts in named)
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
@@ -196,7 +208,8 @@ def main_text(page: str | None, main: str | None, fixed: Collection[str] = ()) -
     """The text of a page's main element, or of the whole page if it hasn't got that element.
 
     If the page names the element differently, it is the one with most text among those
-    in the same place. ``fixed`` texts are left out unless the page has no others.
+    in the same place. ``fixed`` texts are left out of a page without an element of
+    its own for the main text, unless it has no others.
     """
     found = [x for x in blocks(page or "") if not x[1]]
     at = tuple((main or "").split("/")) if main else ()
@@ -207,7 +220,9 @@ def main_text(page: str | None, main: str | None, fixed: Collection[str] = ()) -
             if tags("/".join(path[:len(at)])) == tags(main):
                 sizes[path[:len(at)]] = sizes.get(path[:len(at)], 0) + len(text)
         own = max(sizes, key=sizes.get, default=())
-        inside = [x for x in found if x[0][:len(own)] == own]
+        at, inside = own, [x for x in found if x[0][:len(own)] == own]
+    if any(not x.startswith("body") for x in at):  # an article is kept whole
+        fixed = ()
     kept = [text for path, texts in groups(inside) if f"{tags(path)}\n{brief(chr(10).join(texts))}" not in fixed for text in texts] if fixed else []
     return "\n".join(kept or [text for _, _, text in inside])
 
@@ -217,9 +232,11 @@ def host(url: Column) -> Column:
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task = TaskContext.get().partitionId()
+
     def rows(known: dict) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(known, pa.string()), pa.array([json.dumps(w) for w, _ in known.values()], pa.string()),
-                                           pa.array([n for _, n in known.values()], pa.int64())], ["host", "wrapper", "pages"])
+                                           pa.array([n for _, n in known.values()], pa.int64()), pa.array([task] * len(known), pa.int64())], ["host", "wrapper", "pages", "task"])
 
     known: dict[str, tuple[list, int]] = {}
     for batch in batches:
@@ -234,10 +251,20 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(known)
 
 
-def _join_wrappers(table: pa.Table) -> pa.Table:
+def _aligned(table: pa.Table) -> tuple[list, int]:
     wrapper, pages = [], 0
     for text, n in zip(table.column("wrapper").to_pylist(), table.column("pages").to_pylist()):
         wrapper, pages = (align(wrapper, json.loads(text), (pages, n)) if pages else json.loads(text)), pages + n
+    return wrapper, pages
+
+
+def _join_some(table: pa.Table) -> pa.Table:
+    wrapper, pages = _aligned(table)
+    return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)], "pages": [pages], "task": table.column("task")[:1]})
+
+
+def _join_wrappers(table: pa.Table) -> pa.Table:
+    wrapper, pages = _aligned(table)
     own, fixed = split_fixed(wrapper, pages)
     return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)], "main": [main_element(own)],
                      "fixed": pa.array([sorted({f"{tags(path)}\n{text}" for path, text, *_ in fixed})], pa.list_(pa.string()))})
@@ -245,7 +272,9 @@ def _join_wrappers(table: pa.Table) -> pa.Table:
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(host, wrapper, main, fixed): each host's wrapper as JSON, its main element's path, and place and text of what its pages repeat."""
-    return (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(_infer, "host string, wrapper string, pages long")
+    row = "host string, wrapper string, pages long, task long"
+    found = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(_infer, row)
+    return (found.groupBy("host", F.floor(F.col("task") / TOGETHER)).applyInArrow(lambda _, table: _join_some(table), row)
             .groupBy("host").applyInArrow(_join_wrappers, "host string, wrapper string, main string, fixed array<string>"))
 
 
@@ -259,9 +288,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """(``id_col``, ``url_col``, text) of every page; blocks of text are lines.
 
     References are decoded and white space in a block becomes one space. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts, styles, reader
-    comments and elements that say the same across a host are left out. A null or empty page has an empty text; pages without host
-    form one group. Markup that is cut off or not closed is read as far as it goes.
+    headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
+    comments are left out, and so is what a host repeats on pages that have no element
+    for their main text. A null or empty page has an empty text; pages without host
+    form one group, and rows that repeat a page each get its text. Long pages are read whole. Markup that is cut off or not closed is read as far as it goes.
     Other columns are ignored.
     """
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))

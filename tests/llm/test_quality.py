@@ -44,6 +44,13 @@ def test_thresholds_follow_the_source(spark):
     assert not kept & {300, 2000}
 
 
+def test_junk_in_a_third_of_a_source_does_not_loosen_its_limit(spark):
+    clean, junk = (" ".join(f"word{i}{end}" for i in range(60)) for end in ("", "#"))
+    rows = [(i, junk if i % 3 == 0 else clean, "en", "a") for i in range(600)]
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {i for i in range(600) if i % 3}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge(df).count() == 0

@@ -42,12 +42,20 @@ def test_leaves_out_what_a_host_repeats(spark):
     assert all(got[20 + i] == "One story" for i in range(4))
 
 
+def test_keeps_articles_whole(spark):
+    html = ("<body><nav>Menu</nav><article><div class='article-header'><h1>Recipe %d</h1></div><section class='s1'><p>Preheat the oven to 200 degrees.</section>"
+            "<section class='s2'><p>Bake it %d minutes.</section><div class='share-price'><p>Shares cost 5</div><div class='share-buttons'>Send</div></article></body>")
+    rows = [(i, "http://a.example.com", html % (i, i)) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert got == {i: f"Recipe {i}\nPreheat the oven to 200 degrees.\nBake it {i} minutes.\nShares cost 5" for i in range(6)}
+
+
 def test_pages_that_name_their_article_differently(spark):
     html = "<body><div class='x'>Top %d</div><article id='%s' class='post'><h1>Title %d</h1><p>Its own text</p><div class='k'>Get the app</div></article></body>"
     rows = [(i, "http://a.example.com", html % (i, f"post-{i}", i)) for i in range(9)]
     rows += [(20 + i, "http://b.example.com", html % (i, f"story-{chr(97 + i)}", i)) for i in range(9)]
     got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
-    assert all(got[k + i] == f"Title {i}\nIts own text" for k in (0, 20) for i in range(9))
+    assert all(got[k + i] == f"Title {i}\nIts own text\nGet the app" for k in (0, 20) for i in range(9))
     wrapper = []
     for _, _, page in rows[9:]:
         wrapper = wrappers.align(wrapper, wrappers.stream(page)) if wrapper else wrappers.stream(page)
