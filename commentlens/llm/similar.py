@@ -5,7 +5,9 @@ shingles, so only these go into the inverted lists that suggest pairs:
 
 1. Shingles found in many documents of some task are counted; they come last in the
    order that says which shingles of a set are its rarest. Any order gives the same
-   result, this one keeps passages that many documents quote out of the lists.
+   result, this one keeps passages that many documents quote out of the lists. The
+   first shingle of this order that two sets share bounds their overlap by what is left
+   of each set from there on, so a list only keeps members that can link with another one.
 2. The member with the smallest id heads its list. Each document is paired with the
    head of most of its lists; the links confirmed among these pairs already join
    large groups of near copies, and a second round pairs what is left of them.
@@ -163,11 +165,11 @@ def _scatter(n_buckets: int):
     """Task side: rarest shingles dealt into buckets; equal sets count once."""
 
     def flush(parts) -> pa.RecordBatch:
-        route, digest, doc, n = (np.concatenate(x) for x in zip(*parts))
+        route, digest, doc, n, place = (np.concatenate(x) for x in zip(*parts))
         keep = np.sort(_first_of_class(route, digest, doc))
-        route, digest, doc, n = route[keep], digest[keep], doc[keep], n[keep]
+        route, digest, doc, n, place = route[keep], digest[keep], doc[keep], n[keep], place[keep]
         order, edges = packing.by_bucket(((route >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64), n_buckets)
-        rows = [(b, packing.pack([route[own].astype(np.uint32), digest[own]], [doc[own], n[own]]))
+        rows = [(b, packing.pack([route[own].astype(np.uint32), digest[own]], [doc[own], n[own], place[own]]))
                 for b in range(n_buckets) if len(own := order[edges[b]:edges[b + 1]])]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
                                           ["bucket", "entries"])
@@ -177,8 +179,10 @@ def _scatter(n_buckets: int):
         for batch in batches:
             doc, n, digest = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
             rare = batch.column(3)
-            counts = np.diff(np.asarray(rare.offsets))
-            parts.append((np.asarray(rare.flatten()).view(np.uint64), np.repeat(digest, counts), np.repeat(doc, counts), np.repeat(n, counts)))
+            edges = np.asarray(rare.offsets, np.int64)
+            counts = np.diff(edges)
+            place = np.arange(counts.sum()) - np.repeat(edges[:-1] - edges[0], counts)
+            parts.append((np.asarray(rare.flatten()).view(np.uint64), *(np.repeat(x, counts) for x in (digest, doc, n)), place))
             total += counts.sum()
             if total >= GATHER:
                 yield flush(parts)
@@ -189,17 +193,48 @@ def _scatter(n_buckets: int):
     return run
 
 
-def _lists(table: pa.Table) -> pa.Table:
-    """Bucket side: the inverted lists with two members or more."""
-    bucket = table.column("bucket")[0].as_py()
-    route, digest, doc, n = packing.unpack_all(table.column("entries").to_pylist(), [np.uint32, np.int64], [np.int64] * 2)
-    keep = _first_of_class(route, digest, doc)
-    route, doc, n = route[keep], doc[keep], n[keep]
-    begins = packing.group_starts(route)
-    sizes = np.diff(np.append(begins, len(route)))
-    shared = np.repeat(sizes, sizes) > 1
-    name = (np.int64(bucket) << 32 | route.astype(np.int64))[shared]
-    return pa.table({"list": name, "id": doc[shared], "n": n[shared], "head": np.repeat(doc[begins], sizes)[shared]})
+def _range_max(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The greatest of ``values[low:high]`` for each pair of bounds, -1 where there is none."""
+    length, out = high - low, np.full(len(low), -1, np.int64)
+    width, greatest = 1, values  # of this many values from each place on
+    while len(out) and width <= length.max():
+        now = np.flatnonzero((length >= width) & (length < 2 * width))
+        out[now] = np.maximum(greatest[low[now]], greatest[high[now] - width])
+        greatest, width = np.maximum(greatest[:-width], greatest[width:]), 2 * width
+    return out
+
+
+def _has_partner(percent: int, route: np.ndarray, n: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether a member's set can link with that of another member of its list.
+
+    ``place`` is where the list's shingle stands in the order of the set. If it is the first one that
+    two sets share, they share no more than what follows it in either. ``route`` is sorted.
+    """
+    largest = np.clip((100 + percent) * (n - place) // percent - n, 0, (1 << 31) - 1)  # size of a partner
+    order = np.lexsort((n, route))
+    route, n, largest = route[order].astype(np.int64) << 31, n[order], largest[order]
+    at = np.arange(len(n))
+    begin, end = np.searchsorted(route, route), np.searchsorted(route + n, route + largest, side="right")
+    accepted = np.maximum(_range_max(largest, begin, np.minimum(at, end)), _range_max(largest, at + 1, end))
+    out = np.zeros(len(n), bool)
+    out[order] = accepted >= n
+    return out
+
+
+def _lists(percent: int):
+    """Bucket side: the inverted lists, with the members that can link with another one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        bucket = table.column("bucket")[0].as_py()
+        route, digest, doc, n, place = packing.unpack_all(table.column("entries").to_pylist(), [np.uint32, np.int64], [np.int64] * 3)
+        keep = _first_of_class(route, digest, doc)
+        keep = keep[_has_partner(percent, route[keep], n[keep], place[keep])]
+        route, doc, n = route[keep], doc[keep], n[keep]
+        begins = packing.group_starts(route)
+        sizes = np.diff(np.append(begins, len(route)))
+        return pa.table({"list": np.int64(bucket) << 32 | route.astype(np.int64), "id": doc, "n": n, "head": np.repeat(doc[begins], sizes)})
+
+    return run
 
 
 def _can_link(percent: int, na, nb, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
@@ -363,7 +398,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     named = sets.filter("id is not null and n > 0")
     lists = stored(named.select("id", "n", "digest", "rare").mapInArrow(_scatter(buckets(spark)), "bucket int, entries binary")
-                   .groupBy("bucket").applyInArrow(_lists, "list long, id long, n long, head long"), "shingle_lists")
+                   .groupBy("bucket").applyInArrow(_lists(percent), "list long, id long, n long, head long"), "shingle_lists")
     links = group = None
     for _ in range(HEAD_ROUNDS):
         heads = lists.filter("id != head").select("id", "head")

@@ -73,6 +73,17 @@ def test_search_equals_counting():
         assert similar.t_occurrence(query, sets, 70) == want
 
 
+def test_lists_keep_only_members_that_can_link():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        size = rng.integers(0, 60)
+        route, n = np.sort(rng.integers(0, 12, size)).astype(np.uint32), rng.integers(1, 60, size)
+        place = rng.integers(0, n * 15 // 100 + 1)
+        fits = lambda i, j: i != j and route[i] == route[j] and 185 * min(n[i] - place[i], n[j] - place[j]) >= 85 * (n[i] + n[j])
+        want = [any(fits(i, j) for j in range(size)) for i in range(size)]
+        assert similar._has_partner(85, route, n, place).tolist() == want
+
+
 def test_longer_vectors_part_long_sets_and_keep_links():
     rng = np.random.default_rng(5)
     for n in (1100, 2040, 2060, 9000):
