@@ -173,6 +173,26 @@ def test_unregularised_logistic_does_not_overfit(spark, job):
     assert metrics["accuracy"] >= 0.60 and metrics["roc_auc"] >= 0.65, metrics
 
 
+def test_stopped_logistic_needs_few_passes_and_can_be_saved(planted, tmp_path):
+    train, validation = _split(planted)
+    context = planted.sparkSession.sparkContext
+    features = fx.feature_pipeline("all").fit(train)
+    vectors = md.fit_rows(features.transform(train).select("id", "label", "features"), 500).persist()
+    context.setJobGroup("stopped_logistic", "fit")
+    try:
+        model = md.stopped_logistic_regression(md.feature_width(vectors)).fit(vectors)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        vectors.unpersist()
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("stopped_logistic")) < 100
+    model.write().save(str(tmp_path / "model"))
+    rows = features.transform(validation).orderBy("id")
+    one, two = (m.transform(rows).select("label", "prediction", "probability").collect()
+                for m in (model, type(model).load(str(tmp_path / "model"))))
+    assert one == two
+    assert sum(r["label"] == r["prediction"] for r in one) > 0.9 * len(one)
+
+
 def test_forest_ignores_input_partitions(planted):
     def fit(n):
         train, validation = _split(planted.repartition(n))

@@ -43,6 +43,17 @@ def test_gradients_equal_differences_of_the_loss():
                 assert gradient[place] == pytest.approx((up - down) / 2e-5, abs=1e-6)
 
 
+def test_flat_network_learns_alike_from_sparse_rows():
+    rng = np.random.default_rng(4)
+    rows = sparse_rows(rng.normal(size=(50, 12)) * (rng.random((50, 12)) < 0.3))
+    labels = rng.integers(0, 2, 50)
+    one, two = networks.Network([12, 2]), networks.Network([12, 2])
+    one.learn(rows, labels, 8, 0.05, np.random.default_rng(1))
+    two.learn_flat(rows, labels, 8, 0.05, np.random.default_rng(1))
+    assert np.abs(one.weights[0]).max() > 0.05
+    assert two.weights[0] == pytest.approx(one.weights[0], abs=1e-4) and two.biases[0] == pytest.approx(one.biases[0], abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def either_or(spark):
     """Label 1 if exactly one of two words is there, among 2,000 other columns."""
