@@ -103,6 +103,11 @@ def _needed(percent: int, n):
     return -(-percent * n // 100)
 
 
+def _sizes_fit(percent: int, na: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes would link if the larger one held the smaller."""
+    return 100 * np.minimum(na, nb) >= percent * np.maximum(na, nb)
+
+
 def _odd_bits(h: np.ndarray, row: np.ndarray | int, n_rows: int, words: int) -> np.ndarray:
     """A bit vector per row: which bits an odd number of its shingles fall on. ``words`` is a power of two."""
     out = np.zeros(n_rows * words, np.uint64)
@@ -231,8 +236,9 @@ def _lists(percent: int):
         keep = keep[_has_partner(percent, route[keep], n[keep], place[keep])]
         route, doc, n = route[keep], doc[keep], n[keep]
         begins = packing.group_starts(route)
-        sizes = np.diff(np.append(begins, len(route)))
-        return pa.table({"list": np.int64(bucket) << 32 | route.astype(np.int64), "id": doc, "n": n, "head": np.repeat(doc[begins], sizes)})
+        head = np.repeat(begins, np.diff(np.append(begins, len(route))))
+        head = np.where(_sizes_fit(percent, n, n[head]), head, np.arange(len(n)))  # who cannot link with the head has none
+        return pa.table({"list": np.int64(bucket) << 32 | route.astype(np.int64), "id": doc, "n": n, "head": doc[head]})
 
     return run
 
@@ -240,7 +246,7 @@ def _lists(percent: int):
 def _can_link(percent: int, na, nb, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
     """Whether sets of these sizes and bit vectors can overlap enough."""
     apart = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
-    most = (na + nb - apart) // 2
+    most = np.minimum((na + nb - apart) // 2, np.minimum(na, nb))  # the vector of a large set is full and tells little
     return 100 * most >= percent * (na + nb - most)
 
 
@@ -275,7 +281,7 @@ def _across(percent: int):
     """Bucket side: pairs of one list and different groups whose bit vectors allow the required overlap."""
 
     def run(table: pa.Table, vectors: pa.Table) -> pa.Table:
-        table, vectors = table.sort_by("list"), vectors.sort_by("doc")
+        table, vectors = table.sort_by([("list", "ascending"), ("n", "ascending")]), vectors.sort_by("doc")
         name, doc, n, root = (table.column(c).to_numpy() for c in ("list", "id", "n", "root"))
         place = np.searchsorted(vectors.column("doc").to_numpy(), doc)
         bits = _bit_vectors(vectors.column("bits"))
@@ -286,6 +292,7 @@ def _across(percent: int):
         while True:  # every member with the next one, then with the one after that, in all lists at once
             first = first[:np.searchsorted(first, len(name) - step)]
             first = first[name[first] == name[first + step]]
+            first = first[_sizes_fit(percent, n[first], n[first + step])]  # those after that one are larger still
             if not len(first):
                 break
             use = first[root[first] != root[first + step]]

@@ -95,6 +95,17 @@ def test_longer_vectors_part_long_sets_and_keep_links():
     assert similar._fine(h[:1024]) is None and similar._can_link_fine(85, n, 1024, fine[0], None)
 
 
+def test_sets_of_very_different_size_cannot_link():
+    rng = np.random.default_rng(7)
+    h = rng.integers(0, 1 << 63, 9500, dtype=np.uint64)
+    small, large = (similar._odd_bits(x, 0, 1, similar.WORDS) for x in (h[:800], h[800:]))
+    assert not similar._can_link(85, 800, 8700, small, large).any()
+    table = similar._lists(85)(similar.pa.table({"bucket": [0], "entries": [similar.packing.pack(
+        [np.zeros(4, np.uint32), np.arange(4)], [np.arange(4), np.array([800, 8700, 820, 8600]), np.zeros(4, np.int64)])]}))
+    assert table["id"].to_pylist() == [0, 1, 2, 3]
+    assert table["head"].to_pylist() == [0, 1, 0, 3]  # the long ones cannot link with the head
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, 300), (300, 7), (1, 1)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
