@@ -82,6 +82,19 @@ def test_runs_agree(either_or):
     assert all((a == b).all() for a, b in zip(one.weights + one.biases, two.weights + two.biases))
 
 
+def test_rows_are_read_once_for_all_passes(spark, either_or):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(label):
+        read.add(1)
+        return label
+
+    rows = either_or.withColumn("label", counted("label"))
+    networks.SparsePerceptron(layers=[len(either_or.first()["features"]), 2], maxIter=4, refit=True).fit(rows)
+    assert read.value == either_or.count()
+
+
 def test_tiny_and_empty_tables(spark):
     estimator = networks.SparsePerceptron(layers=[3, 2, 2], maxIter=3)
     row = spark.createDataFrame([(1, Vectors.dense([1.0, 0.0, 2.0]))], ["label", "features"])
