@@ -201,10 +201,15 @@ def test_forest_ignores_input_partitions(planted):
     assert fit(2) == pytest.approx(fit(8), abs=1e-9)
 
 
-def test_feature_sets_are_compared_on_one_split(spark, sf_dir):
+def test_feature_sets_are_compared_on_one_split(spark, sf_dir, monkeypatch):
+    from pyspark.ml.feature import IDF
+
     from commentlens.plans import modelling
+    fits, fit = [], IDF._fit
+    monkeypatch.setattr(IDF, "_fit", lambda self, df: fits.append(self) or fit(self, df))
     rows = {(r["classifier"], r["feature_set"]): r for r in modelling.compare_feature_sets(spark, sf_dir).collect()}
     assert set(rows) == {(c, s) for c in ("logistic", "forest", "bayes") for s in ("comment", "numeric", "text", "all")}
     assert len({(r["n_train"], r["n_validation"]) for r in rows.values()}) == 1
+    assert len(fits) == 1 + 2 + 2 * 2  # one per text column; bayes has its own numbers in the set of all features
     assert rows["logistic", "comment"]["roc_auc"] >= 0.60
     assert all(rows[c, "numeric"]["roc_auc"] >= 0.52 for c in ("logistic", "forest", "bayes"))
