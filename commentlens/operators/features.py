tfidf_weights: count terms once and shuffle only those of rare terms

Symptom: Computing TF-IDF weights moved several times more data between executors than the comments hold.
Evidence: On 0.06 GB the shuffle wrote 123 MB and read 151 MB. Comments were moved twice, once only to count them, and every (comment, term) row was sorted by term to look up its document frequency. Each pass also split each text three times, because explode adds a filter on the split array.
Fix: Term frequencies are written to shared storage in one pass, which counts the texts too. Terms with more than 1/100,000 of all rows, so fewer than 100,000 terms at any table size, are looked up in a broadcast table; only rows of rarer terms are shuffled.
Effect: at 1 GB of input CPU 699 -> 587 s, shuffle 1.09 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.80 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 856 -> 889 MB; at 6 GB of input CPU 3471 -> 1974 s, shuffle 6.50 -> 2.06 GB, spill 16.32 -> 10.14 GB, read 2.06 -> 4.92 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 2517 -> 1845 MB; with hot keys, at 1 GB of input CPU 633 -> 450 s, shuffle 1.09 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.80 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 856 -> 889 MB.

@@ -20,9 +20,12 @@ from commentlens.functions import text as T
 from commentlens.functions.vectors import explode_vector, vector_parts
 from commentlens.operators.categories import CategoryPositions
 from commentlens.operators.explore import attach_group_count
+from commentlens.session import fresh_output_path
 
 NUMERIC_COLUMNS = ["score", "month", "day_of_week", "hour", "word_count", "total_punctuation"]
 FEATURE_SETS = ("comment", "numeric", "text", "text_category", "all")
+#: A term is common if it has more than one in this many of all (key, term) pairs, so there are never more common terms.
+MAX_COMMON_TERMS = 100_000
 
 
 # ---------------------------------------------------------------- categories
@@ -80,7 +83,8 @@ def hashed_term_counts(df: DataFrame, key: str, col: str, num_features: int = 81
 
 def term_frequencies(df: DataFrame, key: str, tokens: str) -> DataFrame:
     """(key, term, tf) from a token-array column."""
-    return (df.select(key, F.explode(tokens).alias("term"))
+    # A plain explode makes Spark filter out empty arrays first, for which it splits every text again.
+    return (df.select(key, F.posexplode_outer(tokens).alias("_place", "term")).filter("_place IS NOT NULL")
             .groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("tf")))
 
 
@@ -89,13 +93,26 @@ def tf_idf_weights(df: DataFrame, key: str, col: str) -> DataFrame:
 
     N is the number of keys with non-null text and doc_freq the keys whose
     tokens include the term; idf = ln((N + 1) / (doc_freq + 1)).
+
+    The term frequencies are written once to shared storage. Most of them belong to
+    few common terms, whose idf is broadcast; only those of rarer terms are shuffled.
     """
-    docs = df.filter(F.col(col).isNotNull()).select(key, T.whitespace_tokens(col).alias("_tokens"))
-    tf = term_frequencies(docs, key, "_tokens")
-    n_docs = docs.count()
-    doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    # The null token that ends every text counts the texts.
+    tokens = F.array_append(T.whitespace_tokens(col), F.lit(None))
+    docs = df.filter(F.col(col).isNotNull()).select(key, tokens.alias("_tokens"))
+    counted = term_frequencies(docs, key, "_tokens")
+    path = fresh_output_path(df.sparkSession, "term_frequencies")
+    counted.write.parquet(path)
+    written = df.sparkSession.read.schema(counted.schema).parquet(path)
+    n_docs = written.filter("term IS NULL").agg(F.sum("tf")).first()[0] or 0
+    tf = written.filter("term IS NOT NULL")
+
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("_df") + 1))
-    return (tf.join(doc_freq, "term")
+    doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    is_common = F.col("_df") * MAX_COMMON_TERMS > tf.count()
+    common = F.broadcast(doc_freq.filter(is_common))
+    rarer = tf.join(common, "term", "left_anti").join(doc_freq.filter(~is_common), "term")
+    return (tf.join(common, "term").unionByName(rarer)
             .select(key, "term", "tf", idf.alias("idf"))
             .withColumn("tfidf", F.col("tf") * F.col("idf")))
 

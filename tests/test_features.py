@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, Tokenizer
 from pyspark.sql import functions as F
@@ -146,3 +148,24 @@ def test_calendar_parts_are_utc_whatever_the_session_zone(spark):
 def test_whitespace_before_a_final_unicode_line_break_separates(spark):
     got = spark.createDataFrame([("abc \u0085",)], "comment string").select(T.whitespace_tokens("comment")).first()[0]
     assert got == ["abc", "\u0085"]
+
+
+@pytest.mark.parametrize("max_common", [1, 6, 100_000])
+def test_tf_idf_of_common_and_rare_terms(spark, monkeypatch, max_common):
+    monkeypatch.setattr(fx, "MAX_COMMON_TERMS", max_common)
+    texts = {1: "so so it goes", 2: "It  is so", 3: "", 4: " \t", 5: None, None: "so what", 7: "goes"}
+    df = spark.createDataFrame(list(texts.items()), "id long, comment string")
+    got = {(r["id"], r["term"]): (r["tf"], r["idf"], r["tfidf"]) for r in fx.tf_idf_weights(df, "id", "comment").collect()}
+    tokens = {1: ["so", "so", "it", "goes"], 2: ["it", "", "is", "so"], 3: [""], 4: [], None: ["so", "what"], 7: ["goes"]}
+    want = {}
+    for key, words in tokens.items():
+        for term in set(words):
+            idf = math.log((len(tokens) + 1) / (sum(term in other for other in tokens.values()) + 1))
+            want[key, term] = (words.count(term), pytest.approx(idf), pytest.approx(words.count(term) * idf))
+    assert got == want
+    assert fx.tf_idf_weights(df.limit(0), "id", "comment").count() == 0
+
+
+def test_term_frequencies_keep_null_tokens_and_leave_out_empty_arrays(spark):
+    df = spark.createDataFrame([(1, ["a", None, "a", None, None]), (2, []), (3, None)], "id long, tokens array<string>")
+    assert {tuple(r) for r in fx.term_frequencies(df, "id", "tokens").collect()} == {(1, "a", 2), (1, None, 3)}

@@ -41,3 +41,9 @@ def test_per_class_top_k_limits_before_shuffle(spark, small_dir):
 def test_top_key_list_is_broadcast(spark, small_dir):
     plan = _plan(exploration.keep_top_subreddit_rows(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_tf_idf_splits_texts_once_and_broadcasts_common_terms(spark, small_dir):
+    plan = _plan(features.tfidf_weights(spark, small_dir))
+    assert "Generate" not in plan and "regexp_replace" not in plan  # term frequencies are read, not made again
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
