op13_token_counts: look up each distinct piece of text only once

Symptom: Counting tokens spends nearly all its time in Python, at 538 CPU seconds per GB.
Evidence: A profile shows that about a quarter of the counting goes into cutting out every word as a Python object and looking it up, though most words of a batch are repeats.
Fix: Arrow's dictionary encoding finds the distinct pieces of a batch, and only these become Python objects and are looked up. Their counts are then spread over all pieces by index.
Effect: at 0.6 GB of input CPU 517 -> 455 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3976 -> 2668 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 86 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 269 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -302,19 +302,24 @@ class TokenCounter:
         for start, end in added:
             begins[start + 1:end] = False
         begins = np.flatnonzero(begins)
-        numbers = np.array(self._count_pieces(data, begins.tolist()), np.int64)
+        numbers = self._count_pieces(raw, begins)
         total = np.concatenate([np.zeros(1, np.int64), np.cumsum(numbers)])
         return np.diff(total[np.searchsorted(begins, offsets)])
 
-    def _count_pieces(self, data: bytes, begins: list[int]) -> list[int]:
-        pieces = [data[a:b] for a, b in zip(begins, [*begins[1:], len(data)])]
+    def _count_pieces(self, raw: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The number of tokens of each piece. Arrow finds the distinct ones, so that only these are looked up."""
+        ends = pa.py_buffer(np.append(begins, len(raw)))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, ends, pa.py_buffer(raw)]).dictionary_encode()
         if len(self.known) > MAX_PIECES:
             self.known = self._added_counts()
-        for piece in set(pieces) - self.known.keys():
-            if len(self.counter.states) > MAX_STATES:
-                self.counter.forget()
-            self.known[piece] = self.counter.count(piece)
-        return list(map(self.known.__getitem__, pieces))
+        numbers = []
+        for piece in pieces.dictionary.to_pylist():
+            if piece not in self.known:
+                if len(self.counter.states) > MAX_STATES:
+                    self.counter.forget()
+                self.known[piece] = self.counter.count(piece)
+            numbers.append(self.known[piece])
+        return np.array(numbers, np.int64)[pieces.indices.to_numpy()]
 
     def _added_counts(self) -> dict[bytes, int]:
         return dict.fromkeys(self.added, 1)

@@ -55,6 +55,23 @@ def test_forgetting_states_changes_no_count(tokenizer_file, monkeypatch):
         assert got.tolist() == library_counts(tokenizer_file, some)
 
 
+def test_repeated_pieces_are_looked_up_once(tokenizer_file):
+    class Watched(dict):
+        looked_up = 0
+
+        def __getitem__(self, piece):
+            self.looked_up += 1
+            return super().__getitem__(piece)
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    counter.known = Watched(counter.known)
+    texts = ["the same words again " * 1000, "", "the same"]
+    got = counter.counts(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t) for t in texts)]))
+    assert got.tolist() == library_counts(tokenizer_file, texts)
+    assert counter.known.looked_up < 20
+
+
 def test_pieces_do_not_depend_on_the_chunk_width():
     symbols = np.random.default_rng(4).integers(0, token_counts.N_CLASSES, 5000).astype(np.uint8)
     symbols[0] += token_counts.N_CLASSES
