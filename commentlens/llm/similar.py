@@ -421,12 +421,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         group = components(links)
 
     member = lists.join(group.withColumnRenamed("node", "id"), "id", "left").select("list", "id", "n", F.coalesce("root", "id").alias("root"))
-    mixed = member.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("list")
-    member = stored(member.join(mixed, "list").withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(buckets(spark, 3)))), "mixed_lists")
+    mixed = member.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"),
+                                       F.min("id").alias("a"), F.max("id").alias("b")).filter("low < high")
+    mixed = stored(mixed.select("list", "members", "a", "b"), "mixed")
+    # A list of two is one pair. Two texts often share many such lists, and one pair takes less room than a vector per list.
+    twos = mixed.filter("members = 2").select("a", "b")
+    member = stored(member.join(mixed.filter("members > 2").select("list"), "list")
+                    .withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(buckets(spark, 3)))), "mixed_lists")
     vectors = member.select("bucket", "id").distinct().join(named.select("id", "bits", "large"), "id")
     vectors = vectors.select(F.col("bucket").alias("part"), F.col("id").alias("doc"), "bits", "large")
     across = (member.groupBy("bucket").cogroup(vectors.groupBy("part"))
-              .applyInArrow(_across(percent), "a long, b long").distinct())
+              .applyInArrow(_across(percent), "a long, b long").union(twos).distinct())
     group = components(links.union(_links(_possible_pairs(across, named, percent), source, size, percent)))
 
     classes = named.groupBy("digest").agg(F.min("id").alias("first"))

@@ -64,6 +64,21 @@ def test_equals_brute_force(spark, monkeypatch, size, percent, common):
         assert {r["doc_id"] for r in similar.one_of_each(df).collect()} == {d for d, (_, root) in want.items() if root == d}
 
 
+def test_only_longer_lists_get_vectors(spark, monkeypatch):
+    kept, stored = {}, similar.stored
+    monkeypatch.setattr(similar, "stored", lambda df, name: kept.setdefault(name, stored(df, name)) if name == "mixed_lists" else stored(df, name))
+    rows = []
+    for k in range(40):  # two or three texts share half of their words, which doesn't link them
+        half = [f"h{k}x{i}" for i in range(60)]
+        rows += [(10 * k + j, " ".join(half + [f"o{k}x{j}x{i}" for i in range(60)])) for j in range(2 + k % 2)]
+    rows += [(1000 + k, rows[k][1] + " end") for k in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar.similar_groups(df).collect()}
+    assert got == brute(rows, 4, 85)
+    members = [r["count"] for r in kept["mixed_lists"].groupBy("list").count().collect()]
+    assert members and min(members) > 2
+
+
 def test_search_equals_counting():
     rng = np.random.default_rng(1)
     for _ in range(40):
